@@ -48,15 +48,19 @@ def select_model_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.select("ticker", "date", *md.MODEL_INPUTS, "target")
 
 
+def train_forest(features: DataFrame, seed: int = 42) -> TrainedForest:
+    """Split the feature rows, persist them once, fit on the training rows and score the test rows."""
+    rows = md.split_train_test(md.model_rows(features), seed).persist(StorageLevel.MEMORY_AND_DISK)
+    model = md.fit_forest(rows.filter(~F.col("is_test")), seed=seed)
+    scored = md.score(model, rows.filter(F.col("is_test"))).select(*PREDICTION_COLUMNS)
+    return TrainedForest(model, rows, scored)
+
+
 def trained_forest(spark: SparkSession, data_dir: str, seed: int = 42) -> TrainedForest:
-    """Fit the forest on the training rows once per session, folder and seed."""
+    """Fit the forest once per session, folder and seed."""
     key = (spark.sparkContext.applicationId, data_dir.rstrip("/"), seed)
     if key not in _FORESTS:
-        rows = md.split_train_test(md.model_rows(features_frame(spark, data_dir)), seed)
-        rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
-        model = md.fit_forest(rows.filter(~F.col("is_test")), seed=seed)
-        scored = md.score(model, rows.filter(F.col("is_test"))).select(*PREDICTION_COLUMNS)
-        _FORESTS[key] = TrainedForest(model, rows, scored)
+        _FORESTS[key] = train_forest(features_frame(spark, data_dir), seed)
     return _FORESTS[key]
 
 

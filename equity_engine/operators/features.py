@@ -18,7 +18,11 @@ from pyspark.sql.window import Window
 
 from equity_engine.functions import bullish_flag, direction_label, risk_score, volatility
 
-BY_TICKER = Window.partitionBy("ticker").orderBy("date")
+
+def by_ticker() -> Window:
+    """Bars of one ticker in date order: the window every per-ticker feature uses."""
+    return Window.partitionBy("ticker").orderBy("date")
+
 
 FEATURE_COLUMNS = [
     "ticker", "date", "close", "open", "high", "low", "volume",
@@ -28,7 +32,7 @@ FEATURE_COLUMNS = [
 
 def next_close(bars: DataFrame) -> DataFrame:
     """Add `next_close`: the close of the ticker's next bar by date, whatever the gap."""
-    return bars.withColumn("next_close", F.lead("close", 1).over(BY_TICKER))
+    return bars.withColumn("next_close", F.lead("close", 1).over(by_ticker()))
 
 
 def moving_mean(value: str, n: int, scale: int | None = None) -> Column:
@@ -38,7 +42,7 @@ def moving_mean(value: str, n: int, scale: int | None = None) -> Column:
     values are summed as integers of 10^-scale units and divided once, which
     makes the result independent of summation order.
     """
-    frame = BY_TICKER.rowsBetween(1 - n, 0)
+    frame = by_ticker().rowsBetween(1 - n, 0)
     v = F.col(value)
     if scale is None:
         total = F.sum(v).over(frame)
@@ -104,7 +108,7 @@ def build_features(bars: DataFrame, missing_sma: str = "compute") -> DataFrame:
 
 def bullish_crossings(flags: DataFrame) -> DataFrame:
     """Bars where the trend flag turns: 'up' from 0 to 1, 'down' from 1 to 0."""
-    prev = F.lag("bullish_ma", 1).over(BY_TICKER)
+    prev = F.lag("bullish_ma", 1).over(by_ticker())
     turned = flags.withColumn("prev_flag", prev).filter(
         F.col("prev_flag").isNotNull() & F.col("bullish_ma").isNotNull() & (F.col("prev_flag") != F.col("bullish_ma"))
     )

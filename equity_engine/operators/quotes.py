@@ -122,25 +122,20 @@ def quarantine_lines(lines: DataFrame) -> DataFrame:
     'bad_date', 'no_close', 'bad_open', 'bad_range'.
     """
     checked = with_ticker(lines).filter(~F.coalesce(_is_metadata(F.col("price")), F.lit(False)) & ~_is_trailer(lines))
-    d = parse_bar_date("price")
-    close, high, low, open_ = (parse_double(c) for c in ("close", "high", "low", "open"))
-    bad_range = (
-        high.isNull()
-        | low.isNull()
-        | (high < low)
-        | (open_ < low)
-        | (open_ > high)
-        | (close < low)
-        | (close > high)
+    parsed = checked.withColumns(
+        {"d": parse_bar_date("price"), "c": parse_double("close"), "h": parse_double("high"),
+         "l": parse_double("low"), "o": parse_double("open")}
     )
+    c, h, l, o = (F.col(x) for x in ("c", "h", "l", "o"))
+    bad_range = h.isNull() | l.isNull() | (h < l) | (o < l) | (o > h) | (c < l) | (c > h)
     reason = (
         F.when(F.col("ticker").isNull(), "no_ticker")
-        .when(d.isNull(), "bad_date")
-        .when(close.isNull(), "no_close")
-        .when(open_.isNull() | (open_ <= 0), "bad_open")
+        .when(F.col("d").isNull(), "bad_date")
+        .when(c.isNull(), "no_close")
+        .when(o.isNull() | (o <= 0), "bad_open")
         .when(bad_range, "bad_range")
     )
-    return checked.select("file_path", "line_no", reason.alias("reason")).filter(F.col("reason").isNotNull())
+    return parsed.select("file_path", "line_no", reason.alias("reason")).filter(F.col("reason").isNotNull())
 
 
 def file_headers(lines: DataFrame) -> DataFrame:

@@ -20,9 +20,14 @@ def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# The white-space characters trimmed from text fields: space, tab, line feed,
+# vertical tab, form feed and carriage return.
+WHITE_SPACE = " \t\n\u000b\f\r"
+
+
 def strip_ws(c: str | Column) -> Column:
     """Remove leading and trailing white space (spaces, tabs, line breaks)."""
-    return F.regexp_replace(_col(c), r"^\s+|\s+$", "")
+    return F.btrim(_col(c), F.lit(WHITE_SPACE))
 
 
 def file_name_from_path(path: str | Column) -> Column:
@@ -32,9 +37,9 @@ def file_name_from_path(path: str | Column) -> Column:
     decoding would otherwise turn it into a space. A malformed escape keeps the
     raw segment.
     """
-    segment = F.regexp_extract(_col(path), r"([^/\\]*)$", 1)
+    segment = F.substring_index(F.substring_index(_col(path), "/", -1), "\\", -1)
     escaped = F.replace(segment, F.lit("+"), F.lit("%2B"))
-    return F.coalesce(F.try_url_decode(escaped), segment)
+    return F.when(segment.contains("%"), F.coalesce(F.try_url_decode(escaped), segment)).otherwise(segment)
 
 
 def ticker_from_file_name(file_name: str | Column) -> Column:
@@ -43,8 +48,9 @@ def ticker_from_file_name(file_name: str | Column) -> Column:
     Case-sensitive; null when the name does not end with the suffix or nothing
     precedes it. Case, spaces, '&' and '+' are kept.
     """
-    t = F.regexp_extract(_col(file_name), r"(?s)^(.+)_technicals\.csv$", 1)
-    return F.when(t != "", t)
+    name = _col(file_name)
+    stem = F.length(name) - F.lit(len(PRICE_FILE_SUFFIX))
+    return F.when(name.endswith(PRICE_FILE_SUFFIX) & (stem > 0), F.left(name, stem))
 
 
 def ticker_from_path(path: str | Column) -> Column:

@@ -74,6 +74,11 @@ def fit_forest(
     Gini impurity, bootstrap samples, the square root of the inputs tried at
     each split. The label carries two classes in its metadata, so a training
     set holding one class still gives a two-class model.
+
+    Each row's current node is cached between tree levels rather than found
+    again from the root, and that cache is checkpointed every ten levels into
+    the session's checkpoint folder, which cuts its lineage so a lost executor
+    costs at most ten levels of work. Neither changes the trees.
     """
     forest = RandomForestClassifier(
         featuresCol="features",
@@ -85,6 +90,8 @@ def fit_forest(
         bootstrap=True,
         maxBins=max_bins,
         seed=seed,
+        cacheNodeIds=True,
+        checkpointInterval=10,
     )
     return Pipeline(stages=[_assembler(), forest]).fit(_label(_model_frame(train)))
 

@@ -19,7 +19,7 @@ from equity_engine.operators import metrics as mt
 from equity_engine.operators import model as md
 from equity_engine.plans.features import features_frame
 from equity_engine.schemas import PREDICTIONS
-from equity_engine.session import run_dir
+from equity_engine.session import checkpoint_root, run_dir
 from equity_engine.sources.tables import read_table, write_table
 
 PREDICTION_COLUMNS = [f.name for f in PREDICTIONS.fields]
@@ -50,6 +50,7 @@ def select_model_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_forest(features: DataFrame, seed: int = 42) -> TrainedForest:
     """Split the feature rows, persist them once, fit on the training rows and score the test rows."""
+    checkpoint_root(features.sparkSession)
     rows = md.split_train_test(md.model_rows(features), seed).persist(StorageLevel.MEMORY_AND_DISK)
     model = md.fit_forest(rows.filter(~F.col("is_test")), seed=seed)
     scored = md.score(model, rows.filter(F.col("is_test"))).select(*PREDICTION_COLUMNS)

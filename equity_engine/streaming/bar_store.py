@@ -17,10 +17,22 @@ winning rule, so:
 Each change set is computed with a partial aggregation, and the merge is one
 more aggregation on `(ticker, date)`, so neither step gathers a ticker in
 one task.
+
+Left alone, every read would merge every change set ever written. `compact`
+folds the committed change sets into a snapshot folder named for the last
+batch it holds; reads then take the newest committed snapshot plus the
+batches after it, so a read costs one table of current bars and the recent
+change sets, however long the stream has run. The merge is associative
+(greatest line, earliest arrival, summed file counts), so a snapshot merges
+with later change sets exactly as its batches would. Compaction removes
+nothing: older folders stay until a retention job outside this library
+clears them.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -57,8 +69,12 @@ def write_changes(changes: DataFrame, store: str, batch_id: int) -> None:
     changes.select(*CHANGE_COLUMNS).write.mode("overwrite").parquet(batch_path(store, batch_id))
 
 
-def committed_batches(spark: SparkSession, store: str) -> list[str]:
-    """Folders of the batches whose write completed (they carry `_SUCCESS`)."""
+def snapshot_path(store: str, last_batch_id: int) -> str:
+    return f"{store.rstrip('/')}/snapshot_upto={last_batch_id:012d}"
+
+
+def _committed(spark: SparkSession, store: str, prefix: str) -> list[tuple[int, str]]:
+    """(number, folder) of the `<prefix><number>` folders whose write completed (they carry `_SUCCESS`)."""
     jvm = spark.sparkContext._jvm
     root = jvm.org.apache.hadoop.fs.Path(store)
     fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -67,25 +83,77 @@ def committed_batches(spark: SparkSession, store: str) -> list[str]:
     out = []
     for st in fs.listStatus(root):
         p = st.getPath()
-        if st.isDirectory() and p.getName().startswith("batch_id=") and fs.exists(jvm.org.apache.hadoop.fs.Path(p, "_SUCCESS")):
-            out.append(p.toString())
+        if st.isDirectory() and p.getName().startswith(prefix) and fs.exists(jvm.org.apache.hadoop.fs.Path(p, "_SUCCESS")):
+            out.append((int(p.getName()[len(prefix):]), p.toString()))
     return sorted(out)
 
 
+def committed_batches(spark: SparkSession, store: str, after: int = -1) -> list[str]:
+    """Folders of the committed batches whose id is greater than `after`."""
+    return [path for batch_id, path in _committed(spark, store, "batch_id=") if batch_id > after]
+
+
+def latest_snapshot(spark: SparkSession, store: str) -> tuple[int, str] | None:
+    """The newest committed snapshot: the last batch id it holds and its folder."""
+    snapshots = _committed(spark, store, "snapshot_upto=")
+    return snapshots[-1] if snapshots else None
+
+
 def read_changes(spark: SparkSession, store: str) -> DataFrame | None:
+    """Every committed change set, with its `batch_id` (no snapshot is consulted)."""
     paths = committed_batches(spark, store)
     if not paths:
         return None
     return spark.read.option("basePath", store).parquet(*paths)
 
 
-def merge_changes(changes: DataFrame) -> DataFrame:
-    """Merge change rows into the current bars: the winning line, first arrival, files and update time."""
-    merged = changes.groupBy("ticker", "date").agg(
+def _snapshot_and_batches(
+    spark: SparkSession, store: str, snapshot: tuple[int, str] | None, paths: list[str]
+) -> DataFrame | None:
+    parts = [spark.read.parquet(snapshot[1]).select(*CHANGE_COLUMNS)] if snapshot else []
+    if paths:
+        parts.append(spark.read.option("basePath", store).parquet(*paths).select(*CHANGE_COLUMNS))
+    return reduce(DataFrame.unionByName, parts) if parts else None
+
+
+def read_current_changes(spark: SparkSession, store: str) -> DataFrame | None:
+    """The change rows a read must merge: the newest snapshot and the batches after it."""
+    snapshot = latest_snapshot(spark, store)
+    paths = committed_batches(spark, store, after=snapshot[0] if snapshot else -1)
+    return _snapshot_and_batches(spark, store, snapshot, paths)
+
+
+def _merge_change_rows(changes: DataFrame) -> DataFrame:
+    return changes.groupBy("ticker", "date").agg(
         F.max("win").alias("win"),
         F.min("first_seen").alias("first_seen"),
-        F.sum("n_files").cast("int").alias("versions"),
+        F.sum("n_files").alias("n_files"),
     )
+
+
+def compact(spark: SparkSession, store: str) -> str | None:
+    """Fold the newest snapshot and every later committed batch into a new snapshot.
+
+    Returns the folder of the snapshot reads now start from (None for an
+    empty store). Run it between stream runs or beside a running stream:
+    batches committed after the listing have greater ids and stay outside
+    the snapshot.
+    """
+    snapshot = latest_snapshot(spark, store)
+    last = snapshot[0] if snapshot else -1
+    newer = [(batch_id, p) for batch_id, p in _committed(spark, store, "batch_id=") if batch_id > last]
+    if not newer:
+        return snapshot_path(store, snapshot[0]) if snapshot else None
+    changes = _snapshot_and_batches(spark, store, snapshot, [p for _, p in newer])
+    merged = _merge_change_rows(changes)
+    out = snapshot_path(store, newer[-1][0])
+    merged.sortWithinPartitions("ticker", "date").write.mode("overwrite").parquet(out)
+    return out
+
+
+def merge_changes(changes: DataFrame) -> DataFrame:
+    """Merge change rows into the current bars: the winning line, first arrival, files and update time."""
+    merged = _merge_change_rows(changes).withColumn("versions", F.col("n_files").cast("int"))
     return merged.select(
         "ticker",
         "date",
@@ -100,8 +168,8 @@ def merge_changes(changes: DataFrame) -> DataFrame:
 
 
 def read_bars(spark: SparkSession, store: str) -> DataFrame:
-    """The current bars table: every committed change set merged."""
-    changes = read_changes(spark, store)
+    """The current bars table: the newest snapshot and every later committed change set, merged."""
+    changes = read_current_changes(spark, store)
     if changes is None:
         from equity_engine.schemas import BARS
 

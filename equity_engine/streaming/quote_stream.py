@@ -28,6 +28,9 @@ from equity_engine.streaming import bar_store
 
 BatchFn = Callable[[DataFrame, int], None]
 
+# Input bytes per micro-batch unless a file count is given.
+DEFAULT_BATCH_BYTES = 128 * 1024 * 1024
+
 
 def upsert_bars(store: str) -> BatchFn:
     """A foreachBatch function that upserts a micro-batch of lines into the bar store."""
@@ -79,22 +82,26 @@ def start_quote_ingest(
     landing_dir: str,
     checkpoint_dir: str,
     batch_fn: BatchFn,
-    max_files_per_trigger: int = 16,
+    max_files_per_trigger: int | None = None,
     available_now: bool = True,
     name: str | None = None,
+    max_bytes_per_trigger: int = DEFAULT_BATCH_BYTES,
 ) -> StreamingQuery:
     """Start the file-stream ingest of `landing_dir` with `batch_fn` as the sink.
 
+    Micro-batches are sized by bytes: price files are small and many, so a
+    fixed file count would give batches whose fixed cost dwarfs their work.
+    `max_files_per_trigger`, when given, sizes them by file count instead.
     `available_now` processes every file present and stops (the usual
     scheduled run); otherwise the query keeps running and picks up new
     files as they land.
     """
-    stream = (
-        spark.readStream.schema(QUOTE_LINES)
-        .option("maxFilesPerTrigger", max_files_per_trigger)
-        .option("recursiveFileLookup", "true")
-        .parquet(landing_dir)
-    )
+    reader = spark.readStream.schema(QUOTE_LINES).option("recursiveFileLookup", "true")
+    if max_files_per_trigger is not None:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    else:
+        reader = reader.option("maxBytesPerTrigger", max_bytes_per_trigger)
+    stream = reader.parquet(landing_dir)
     writer = stream.writeStream.foreachBatch(batch_fn).option("checkpointLocation", checkpoint_dir)
     if name:
         writer = writer.queryName(name)

@@ -18,8 +18,8 @@ def delivery(path, ts, closes):
     return [(path, ts, i + 2, H, f"2024-01-{i + 1:02d}", c, "20", "1", "10", "5", None, None, None) for i, c in enumerate(closes)]
 
 
-def land(spark, folder, batches):
-    for i, rows in enumerate(batches):
+def land(spark, folder, batches, first=0):
+    for i, rows in enumerate(batches, start=first):
         spark.createDataFrame(rows, QUOTE_LINES).coalesce(1).write.parquet(f"{folder}/arrival={i:03d}")
 
 
@@ -75,3 +75,28 @@ def test_daily_risk_is_revised(spark, tmp_dir):
     daily = {r.date.day: r for r in qs.read_daily_risk(spark, f"{tmp_dir}/daily").collect()}
     assert daily[1].n_bars == 2 and daily[4].n_bars == 1 and daily[2].n_risk == 2
     assert abs(daily[1].max_risk - 190.0) < 1e-9
+
+
+def test_compaction_keeps_the_bars(spark, tmp_dir):
+    store, ckpt, landing = f"{tmp_dir}/bars", f"{tmp_dir}/ckpt", f"{tmp_dir}/landing"
+    upsert = qs.upsert_bars(store)
+    assert bar_store.compact(spark, store) is None
+
+    land(spark, landing, BATCHES[:2])
+    qs.run_to_completion(qs.start_quote_ingest(spark, landing, ckpt, upsert, max_files_per_trigger=1))
+    before = sorted(bar_store.read_bars(spark, store).collect())
+    first = bar_store.compact(spark, store)
+    assert first.endswith("snapshot_upto=000000000001")
+    assert sorted(bar_store.read_bars(spark, store).collect()) == before
+
+    land(spark, landing, BATCHES[2:], first=2)
+    qs.run_to_completion(qs.start_quote_ingest(spark, landing, ckpt, upsert, max_files_per_trigger=1))
+    bars = bar_store.read_bars(spark, store)
+    assert sorted(bars.select(*BAR_COLUMNS).collect()) == expected(spark)
+    assert bars.filter("ticker = 'A' AND date = '2024-01-01'").first().versions == 3
+
+    second = bar_store.compact(spark, store)
+    assert second.endswith("snapshot_upto=000000000003")
+    after = bar_store.read_bars(spark, store)
+    assert sorted(after.collect()) == sorted(bars.collect())
+    assert bar_store.compact(spark, store) == second

@@ -15,7 +15,6 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from equity_engine.functions import (
     file_name_from_path,
@@ -215,7 +214,8 @@ def ticker_line_share(typed: DataFrame) -> DataFrame:
 
     Aggregated in two steps, first by `(ticker, date)`, so a ticker whose
     history is re-sent many times is reduced across many tasks before it
-    reaches one.
+    reaches one. The grand total is a scalar subquery, not a window over all
+    tickers, so no task holds every ticker.
     """
     per_day = (
         typed.filter(F.col("ticker").isNotNull())
@@ -226,7 +226,7 @@ def ticker_line_share(typed: DataFrame) -> DataFrame:
         F.count_distinct("file_path").alias("files")
     )
     per_ticker = per_day.groupBy("ticker").agg(F.sum("n").alias("lines"), F.count("*").alias("bars"))
-    total = F.sum("lines").over(Window.partitionBy())
+    total = per_day.select(F.sum("n")).scalar()
     return (
         per_ticker.join(files, "ticker")
         .withColumn("resend_ratio", F.col("lines") / F.col("bars"))

@@ -116,10 +116,16 @@ def statements_long(scanned: DataFrame) -> DataFrame:
 
 
 def latest_statement_files(scanned: DataFrame) -> DataFrame:
-    """Lines of each company's latest delivery (latest arrival, then greatest path)."""
-    key = F.struct("file_modified", "file_path")
-    best = F.max(key).over(Window.partitionBy("company"))
-    return scanned.withColumn("best", best).filter(F.col("best.file_path") == F.col("file_path")).drop("best")
+    """Lines of each company's latest delivery (latest arrival, then greatest path).
+
+    The winning file is found by an aggregation per company, reduced
+    map-side to one row per company and task, and its lines are kept by a
+    semi join on the file path. A company delivered many times is thus spread
+    over its files rather than gathered in one task.
+    """
+    best = F.max(F.struct("file_modified", "file_path"))
+    winners = scanned.groupBy("company").agg(best.alias("best")).select(F.col("best.file_path").alias("file_path"))
+    return scanned.join(winners, "file_path", "left_semi")
 
 
 def load_statements(lines: DataFrame) -> DataFrame:

@@ -30,18 +30,18 @@ def merge_delivery_batch(lines: DataFrame, store: str, batch_id: int) -> None:
 
 
 def merge_quote_deliveries(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
-    """Merge each arrival day's files into the bars table, in day order, and return the table.
-
-    A day's batch is every file whose `file_modified` falls on that day; its
-    batch id is the day number, so rerunning a day replaces its own change set.
-    The loop runs one job per arrival day over that day's lines only (the
-    filter reaches the Parquet scan).
+    """Merge each arrival day's files into the bars table and return the table.
+
+    A day's batch is every file whose `file_modified` falls on that day, and
+    its batch id is the day as yyyyMMdd. Every day's change set comes out of
+    one aggregation on `(day, ticker, date)` in a single job, which scans the
+    lines once, and is stored in the day's own folder. The merge rule is
+    associative, so the table equals merging the days one by one in day
+    order, and rerunning a day replaces only that day's change set.
     """
     store = store or run_dir(spark, "bars-store")
-    lines = read_quote_lines(spark, data_dir).withColumn("arrival_day", F.to_date("file_modified"))
-    days = lines.select("arrival_day").distinct().orderBy("arrival_day")
-    for row in days.toLocalIterator():
-        day = row["arrival_day"]
-        batch_id = int(day.strftime("%Y%m%d"))
-        merge_delivery_batch(lines.filter(F.col("arrival_day") == F.lit(day)), store, batch_id)
+    typed = typed_lines(read_quote_lines(spark, data_dir))
+    day = F.date_format(F.to_date("file_modified"), "yyyyMMdd").cast("bigint")
+    changes = bar_store.batch_changes(typed.withColumn("batch_id", day), by=("batch_id",))
+    bar_store.write_many_batches(changes, store)
     return bar_store.read_bars(spark, store).select(*MERGED_COLUMNS)

@@ -47,11 +47,15 @@ def _payload():
     )
 
 
-def batch_changes(typed: DataFrame) -> DataFrame:
-    """One change row per `(ticker, date)` of a batch of typed lines (see `typed_lines`)."""
+def batch_changes(typed: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """One change row per `(ticker, date)` of a batch of typed lines (see `typed_lines`).
+
+    `by` names columns that split the lines into several batches at once
+    (such as a batch id); the change rows then carry them.
+    """
     return (
         typed.filter(F.col("ticker").isNotNull())
-        .groupBy("ticker", "date")
+        .groupBy(*by, "ticker", "date")
         .agg(
             F.max(_payload()).alias("win"),
             F.min("file_modified").alias("first_seen"),
@@ -69,6 +73,30 @@ def write_changes(changes: DataFrame, store: str, batch_id: int) -> None:
     changes.select(*CHANGE_COLUMNS).write.mode("overwrite").parquet(batch_path(store, batch_id))
 
 
+def write_many_batches(changes: DataFrame, store: str) -> None:
+    """Store the change sets of many batches in one job, one folder per `batch_id`.
+
+    Rows are range-partitioned on `(batch_id, ticker)`, so each task writes
+    the files of a few neighbouring batches and a large batch is split over
+    several tasks. Only the batches present are replaced (dynamic partition
+    overwrite), so rewriting a batch changes nothing else, and each folder is
+    marked committed once the whole write has committed.
+    """
+    folder = F.lpad(F.col("batch_id").cast("string"), 12, "0")
+    out = changes.withColumn("batch_id", folder).select("batch_id", *CHANGE_COLUMNS)
+    out.repartitionByRange("batch_id", "ticker").write.mode("overwrite").option(
+        "partitionOverwriteMode", "dynamic"
+    ).partitionBy("batch_id").parquet(store)
+    spark = changes.sparkSession
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(store)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    for st in fs.listStatus(root):
+        marker = jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")
+        if st.isDirectory() and st.getPath().getName().startswith("batch_id=") and not fs.exists(marker):
+            fs.create(marker, True).close()
+
+
 def snapshot_path(store: str, last_batch_id: int) -> str:
     return f"{store.rstrip('/')}/snapshot_upto={last_batch_id:012d}"
 

@@ -27,3 +27,40 @@ def test_overwrite_leaves_nothing_behind(spark, tmp_dir):
     write_table(spark.createDataFrame([row], FEATURES), path)
     back = read_table(spark, path, FEATURES)
     assert back.count() == 1 and back.schema == FEATURES
+
+
+def test_daily_merge_equals_ingest_and_reruns_change_nothing(spark, tmp_dir):
+    from equity_engine.operators.quotes import BAR_COLUMNS, ingest_bars
+    from equity_engine.plans.tables import merge_quote_deliveries
+    from equity_engine.schemas import QUOTE_LINES
+
+    header = "Price,Close,High,Low,Open,Volume,20_SMA,50_SMA"
+
+    def delivery(path, ts, closes):
+        return [(path, ts, i + 2, header, f"2024-01-{i + 1:02d}", c, "20", "1", "10", "5", None, None, None)
+                for i, c in enumerate(closes)]
+
+    # Made-up deliveries over three arrival days: a restated close, a late file
+    # holding an older delivery, a second ticker and an unparsable close.
+    rows = (
+        delivery("file:/f/2024-02-01/A_technicals.csv", datetime.datetime(2024, 2, 1, 9), ["10", "11", "12"])
+        + delivery("file:/f/2024-02-02/A_technicals.csv", datetime.datetime(2024, 2, 2, 9), ["10", "11.5", "12", "13"])
+        + delivery("file:/f/2024-01-20/A_technicals.csv", datetime.datetime(2024, 1, 20, 9), ["9", "9"])
+        + delivery("file:/f/2024-02-02/B_technicals.csv", datetime.datetime(2024, 2, 2, 18), ["1", "nan"])
+    )
+    lines = spark.createDataFrame(rows, QUOTE_LINES)
+    lines.write.parquet(f"{tmp_dir}/landing/quote_lines.parquet")
+    store = f"{tmp_dir}/store"
+    merged = merge_quote_deliveries(spark, f"{tmp_dir}/landing", store)
+    got = sorted(merged.select(*BAR_COLUMNS).collect())
+    assert got == sorted(ingest_bars(lines).select(*BAR_COLUMNS).collect())
+    a2 = merged.filter("ticker = 'A' AND date = '2024-01-02'").first()
+    assert a2.close == 11.5 and a2.versions == 3
+    assert a2.first_seen == datetime.datetime(2024, 1, 20, 9) and a2.updated_at == datetime.datetime(2024, 2, 2, 9)
+    days = sorted(n for n in os.listdir(store) if n.startswith("batch_id="))
+    assert days == ["batch_id=000020240120", "batch_id=000020240201", "batch_id=000020240202"]
+    assert all(os.path.exists(f"{store}/{d}/_SUCCESS") for d in days)
+
+    first_run = sorted(merged.collect())
+    again = merge_quote_deliveries(spark, f"{tmp_dir}/landing", store)
+    assert sorted(again.collect()) == first_run

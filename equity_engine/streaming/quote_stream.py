@@ -31,6 +31,9 @@ BatchFn = Callable[[DataFrame, int], None]
 # Input bytes per micro-batch unless a file count is given.
 DEFAULT_BATCH_BYTES = 128 * 1024 * 1024
 
+# How much older than the newest file seen a file may be and still be read.
+DEFAULT_MAX_FILE_AGE = "365d"
+
 
 def upsert_bars(store: str) -> BatchFn:
     """A foreachBatch function that upserts a micro-batch of lines into the bar store."""
@@ -86,17 +89,27 @@ def start_quote_ingest(
     available_now: bool = True,
     name: str | None = None,
     max_bytes_per_trigger: int = DEFAULT_BATCH_BYTES,
+    max_file_age: str = DEFAULT_MAX_FILE_AGE,
 ) -> StreamingQuery:
     """Start the file-stream ingest of `landing_dir` with `batch_fn` as the sink.
 
     Micro-batches are sized by bytes: price files are small and many, so a
     fixed file count would give batches whose fixed cost dwarfs their work.
     `max_files_per_trigger`, when given, sizes them by file count instead.
+    A file whose modification time is more than `max_file_age` older than the
+    newest file seen is ignored by Spark's file source, so the default is
+    long: a feed that keeps a late file's original time still gets it
+    ingested. Spark remembers each file seen within that age, so the age
+    bounds the memory the stream keeps for the file list.
     `available_now` processes every file present and stops (the usual
     scheduled run); otherwise the query keeps running and picks up new
     files as they land.
     """
-    reader = spark.readStream.schema(QUOTE_LINES).option("recursiveFileLookup", "true")
+    reader = (
+        spark.readStream.schema(QUOTE_LINES)
+        .option("recursiveFileLookup", "true")
+        .option("maxFileAge", max_file_age)
+    )
     if max_files_per_trigger is not None:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     else:

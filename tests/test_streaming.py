@@ -100,3 +100,22 @@ def test_compaction_keeps_the_bars(spark, tmp_dir):
     after = bar_store.read_bars(spark, store)
     assert sorted(after.collect()) == sorted(bars.collect())
     assert bar_store.compact(spark, store) == second
+
+
+def test_late_file_with_an_old_time_is_still_read(spark, tmp_dir):
+    import glob
+    import os
+    import time
+
+    landing, store, ckpt = f"{tmp_dir}/landing", f"{tmp_dir}/bars", f"{tmp_dir}/ckpt"
+    upsert = qs.upsert_bars(store)
+    land(spark, landing, [BATCHES[1]])
+    qs.run_to_completion(qs.start_quote_ingest(spark, landing, ckpt, upsert))
+    land(spark, landing, [BATCHES[2]], first=1)
+    month_ago = time.time() - 30 * 86400
+    for f in glob.glob(f"{landing}/arrival=001/*"):
+        os.utime(f, (month_ago, month_ago))
+    qs.run_to_completion(qs.start_quote_ingest(spark, landing, ckpt, upsert))
+    bars = bar_store.read_bars(spark, store)
+    a1 = bars.filter("ticker = 'A' AND date = '2024-01-01'").first()
+    assert a1.versions == 2 and a1.close == 10.0

@@ -104,6 +104,16 @@ def test_moving_average_counts_bars_and_nulls(spark):
     assert [r.ma_3 for r in exact] == [None, None, 2.0, None, None, None, 6.0]
 
 
+def test_moving_average_after_leading_nulls_and_an_infinite_close(spark):
+    closes = [None, "2", "3", "4", "Infinity", "6", "7", "8"]
+    rows = [(f"2024-01-{i + 1:02d}", c, "9", "0", "1", "1") for i, c in enumerate(closes)]
+    df = spark.createDataFrame(lines_of("file:/x/N_technicals.csv", rows), QUOTE_LINES)
+    got = [r.ma_3 for r in f.moving_average(ingest_bars(df), (3,)).orderBy("date").collect()]
+    assert got[:4] == [None, None, None, 3.0]
+    assert got[4:7] == [float("inf")] * 3
+    assert got[7] == 7.0
+
+
 def test_labels_do_not_depend_on_partitioning(spark, golden):
     a = f.build_features(ingest_bars(golden)).orderBy("ticker", "date").collect()
     b = f.build_features(ingest_bars(golden.repartition(7))).orderBy("ticker", "date").collect()

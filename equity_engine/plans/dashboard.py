@@ -123,3 +123,8 @@ def missing_trading_days(spark: SparkSession, data_dir: str) -> DataFrame:
 def vendor_sma_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Supplied 20- and 50-bar averages checked against recomputed ones."""
     return m.vendor_sma_check(f.moving_average(landing_bars(spark, data_dir), (20, 50)))
+
+
+def ticker_drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each ticker's largest peak-to-trough fall of the close, with its dates."""
+    return m.max_drawdown(landing_bars(spark, data_dir))

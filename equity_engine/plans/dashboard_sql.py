@@ -94,3 +94,22 @@ SELECT ticker,
                         AND abs(sma_50 - ma_50) > 0.0001 * abs(ma_50)) AS mismatched_50
 FROM win GROUP BY ticker
 """
+
+TICKER_DRAWDOWN_SQL = FEATURES_CTE + """,
+priced AS (SELECT ticker, date, close FROM bars WHERE close IS NOT NULL),
+peaks AS (
+  SELECT ticker, date, close,
+         max(close) OVER (PARTITION BY ticker ORDER BY date ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS peak_close
+  FROM priced),
+dd AS (
+  SELECT p.ticker, p.date, p.close, p.peak_close,
+         (SELECT min(q.date) FROM priced q WHERE q.ticker = p.ticker AND q.date <= p.date AND q.close = p.peak_close) AS peak_date,
+         CASE WHEN p.peak_close > 0 THEN p.close / p.peak_close - 1 END AS drawdown
+  FROM peaks p),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY ticker ORDER BY drawdown, date) AS rn,
+         count(*) OVER (PARTITION BY ticker) AS bars
+  FROM dd WHERE drawdown IS NOT NULL)
+SELECT ticker, peak_date, peak_close, date AS trough_date, close AS trough_close, drawdown AS max_drawdown, bars
+FROM ranked WHERE rn = 1
+"""

@@ -31,3 +31,25 @@ def test_ticker_filter_reaches_the_scan(spark, tmp_dir, small_dir):
     chosen = d.filter_tickers(spark.read.parquet(path), ["ZENTQ", "A B"])
     plan = plan_of(chosen)
     assert "PushedFilters: [In(ticker" in plan or "PushedFilters: [IsNotNull(ticker), In(ticker" in plan
+
+
+def test_max_drawdown_picks_the_earliest_peak_and_trough(spark):
+    import datetime
+
+    from equity_engine.operators import market as mk
+
+    def day(n):
+        return datetime.date(2024, 1, n)
+
+    # T climbs to 10 twice, falls to 5 twice (after the second peak: still a
+    # 50% fall from the first), and has a null close; U only rises.
+    rows = [("T", day(1), 8.0), ("T", day(2), 10.0), ("T", day(3), 7.0), ("T", day(4), 10.0),
+            ("T", day(5), 5.0), ("T", day(6), None), ("T", day(7), 5.0), ("T", day(8), 9.0),
+            ("U", day(1), 1.0), ("U", day(2), 2.0)]
+    bars = spark.createDataFrame(rows, "ticker string, date date, close double")
+    got = {r.ticker: r for r in mk.max_drawdown(bars).collect()}
+    t = got["T"]
+    assert (t.peak_date, t.peak_close, t.trough_date, t.trough_close) == (day(2), 10.0, day(5), 5.0)
+    assert t.max_drawdown == -0.5 and t.bars == 7
+    u = got["U"]
+    assert (u.peak_date, u.trough_date, u.max_drawdown, u.bars) == (day(1), day(1), 0.0, 2)

@@ -92,6 +92,29 @@ def moving_average(bars: DataFrame, lengths: Sequence[int] = (20, 50, 200), scal
     return with_moving_means(bars, "close", {f"ma_{n}": n for n in lengths}, scale)
 
 
+# Trading days in a year, the usual factor for annualising daily volatility.
+TRADING_DAYS_PER_YEAR = 252
+
+
+def return_volatility(bars: DataFrame, n: int = 20, periods_per_year: int = TRADING_DAYS_PER_YEAR) -> DataFrame:
+    """Add `daily_return` and the volatility of the last `n` returns.
+
+    `daily_return` is close / previous bar's close - 1 (null when either is
+    null or the previous close is 0). `return_volatility` is the sample
+    standard deviation of the last n returns, this bar's included, null until
+    n returns exist and whenever one of them is null; `annualized_volatility`
+    scales it by the square root of `periods_per_year`. This is the textbook
+    volatility that the bar-range ratio stands in for. The frame is short and
+    fixed, so each bar reads n rows, within the ticker's one sorted window.
+    """
+    prev = F.lag("close", 1).over(by_ticker())
+    with_return = bars.withColumn("daily_return", F.when(prev != 0, F.col("close") / prev - F.lit(1.0)))
+    frame = by_ticker().rowsBetween(1 - n, 0)
+    full = F.count("daily_return").over(frame) == n
+    vol = with_return.withColumn("return_volatility", F.when(full, F.stddev_samp("daily_return").over(frame)))
+    return vol.withColumn("annualized_volatility", F.col("return_volatility") * F.sqrt(F.lit(float(periods_per_year))))
+
+
 def bar_risk(bars: DataFrame) -> DataFrame:
     """Add `volatility`, the bar's range over its open, and `risk_score`, that in percent."""
     return bars.withColumn("volatility", volatility("high", "low", "open")).withColumn(

@@ -68,3 +68,9 @@ def write_feature_table(
     path = features_path or run_dir(spark, "features")
     write_table(features_frame(spark, data_dir), path, num_files=num_files, sort_by=["ticker", "date"])
     return read_table(spark, path, FEATURES, missing="error")
+
+
+def return_volatility(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
+    """Every bar's daily return and the volatility of the ticker's last `n` returns."""
+    out = f.return_volatility(landing_bars(spark, data_dir), n)
+    return out.select("ticker", "date", "close", "daily_return", "return_volatility", "annualized_volatility")

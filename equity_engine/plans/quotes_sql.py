@@ -191,3 +191,17 @@ SELECT ticker, date, close, open, high, low, volume, risk_score, bullish_ma_z AS
        volatility, sma_50, sma_200_z AS sma_200
 FROM all_feat WHERE target IS NOT NULL AND risk_score IS NOT NULL AND close IS NOT NULL
 """
+
+RETURN_VOLATILITY_SQL = BARS_CTE + """,
+r AS (
+  SELECT ticker, date, close,
+         CASE WHEN lag(close) OVER w <> 0 THEN close / lag(close) OVER w - 1 END AS daily_return
+  FROM bars WINDOW w AS (PARTITION BY ticker ORDER BY date)),
+v AS (
+  SELECT *, stddev_samp(daily_return) OVER f AS sd, count(daily_return) OVER f AS n
+  FROM r WINDOW f AS (PARTITION BY ticker ORDER BY date ROWS BETWEEN 19 PRECEDING AND CURRENT ROW))
+SELECT ticker, date, close, daily_return,
+       CASE WHEN n = 20 THEN sd END AS return_volatility,
+       CASE WHEN n = 20 THEN sd * sqrt(252) END AS annualized_volatility
+FROM v
+"""

@@ -128,3 +128,16 @@ def test_crossings(spark):
     got = f.bullish_crossings(df).orderBy("date").collect()
     assert [(r.date.day, r.direction) for r in got] == [(3, "up"), (7, "up")]
     assert df.filter(F.col("bullish_ma").isNull()).count() == 2
+
+
+def test_return_volatility_over_a_short_window(spark):
+    rows = [("R", datetime.date(2024, 1, d), c) for d, c in [(1, 100.0), (2, 110.0), (3, 99.0), (4, None), (5, 50.0), (6, 55.0), (7, 60.5)]]
+    bars = spark.createDataFrame(rows, "ticker string, date date, close double")
+    got = f.return_volatility(bars, n=2, periods_per_year=4).orderBy("date").collect()
+    returns = [r.daily_return for r in got]
+    assert returns[0] is None and abs(returns[1] - 0.1) < 1e-12 and abs(returns[2] + 0.1) < 1e-12
+    assert returns[3] is None and returns[4] is None and abs(returns[5] - 0.1) < 1e-12
+    vols = [r.return_volatility for r in got]
+    assert vols[:2] == [None, None] and abs(vols[2] - 0.02 ** 0.5) < 1e-12
+    assert vols[3:6] == [None, None, None] and abs(vols[6]) < 1e-12
+    assert abs(got[2].annualized_volatility - 2 * 0.02 ** 0.5) < 1e-12

@@ -3,14 +3,16 @@
 One forest is fitted per session, data folder and seed, and shared by the
 scoring, importance and report jobs: fitting is the expensive step, and the
 same seed on the same data and layout gives the same forest anyway. The
-feature rows used for training and scoring are persisted once.
+feature rows used for training and scoring are written once as a table under
+the session's checkpoint folder and read from there. That cuts their lineage,
+so a lost executor costs a re-read of that table, not a rebuild from the raw
+lines, while the forest passes over the rows level by level.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,7 +29,7 @@ PREDICTION_COLUMNS = [f.name for f in PREDICTIONS.fields]
 
 @dataclass
 class TrainedForest:
-    """A fitted forest with the persisted rows it was trained and scored on."""
+    """A fitted forest with the stored rows it was trained and scored on."""
 
     model: PipelineModel
     rows: DataFrame
@@ -49,9 +51,12 @@ def select_model_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def train_forest(features: DataFrame, seed: int = 42) -> TrainedForest:
-    """Split the feature rows, persist them once, fit on the training rows and score the test rows."""
-    checkpoint_root(features.sparkSession)
-    rows = md.split_train_test(md.model_rows(features), seed).persist(StorageLevel.MEMORY_AND_DISK)
+    """Split the feature rows, store them once, fit on the training rows and score the test rows."""
+    spark = features.sparkSession
+    checkpoint_root(spark)
+    path = run_dir(spark, "model-rows")
+    md.split_train_test(md.model_rows(features), seed).write.parquet(path)
+    rows = spark.read.parquet(path)
     model = md.fit_forest(rows.filter(~F.col("is_test")), seed=seed)
     scored = md.score(model, rows.filter(F.col("is_test"))).select(*PREDICTION_COLUMNS)
     return TrainedForest(model, rows, scored)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from equity_engine.llm import bpe, language, packing, repair, simhash, syncmers, topk
+from equity_engine.llm import bpe, language, packing, passages, repair, repeats, simhash, syncmers, topk, transcripts
 from equity_engine.llm.frames import documents
 from equity_engine.llm.tokens import tokenizer_file
 from equity_engine.session import run_dir
@@ -63,3 +63,20 @@ def fingerprinted_edits(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten best inner products for every hundredth vector, against all others."""
     return topk.top_k(spark.read.parquet(f"{data_dir}/embeddings.parquet"), F.col("vec_id") % 100 == 0, k=10)
+
+
+def shared_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passages of fifty words or more that an earlier document has too, word for word or nearly."""
+    return passages.repeated_passages(documents(spark, data_dir))
+
+
+def texts_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every text without the 200-byte strings that the corpus repeats."""
+    found = repeats.remove_repeats(documents(spark, data_dir), length=200)
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def rendered_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every turn of every conversation with the role that its wording and place suggest, in one format."""
+    turns = spark.read.parquet(f"{data_dir}/conversations.parquet")
+    return transcripts.assign_roles(turns, transcripts.train(turns))

@@ -69,9 +69,14 @@ def parse_bar_date(price: str | Column) -> Column:
 
 
 def parse_double(c: str | Column) -> Column:
-    """Text to double; empty, 'nan' and unparsable text give null, never NaN."""
+    """Text to double; empty, 'nan' and unparsable text give null, never NaN.
+
+    A cast would also take a number with a type suffix (`10d`, `10f`) or a
+    hexadecimal one (`0x1p3`).
+    """
     v = _col(c).try_cast("double")
-    return F.when(~F.isnan(v), v)
+    suffixed = F.lower(F.right(F.rtrim(_col(c)), F.lit(1))).isin("d", "f")
+    return F.when(~F.isnan(v) & ~suffixed & ~F.contains(F.lower(_col(c)), F.lit("x")), v)
 
 
 def parse_long(c: str | Column) -> Column:
@@ -82,11 +87,12 @@ def parse_long(c: str | Column) -> Column:
 def volatility(high: str | Column, low: str | Column, open_: str | Column) -> Column:
     """One bar's range relative to its open, (high - low) / open.
 
-    Null when any input is null or open is 0; never an error or infinite.
-    This is a range ratio, not a standard deviation.
+    Null when any input is null, open is 0, or the result would not be a finite
+    number. This is a range ratio, not a standard deviation.
     """
     o = _col(open_)
-    return F.try_divide(_col(high) - _col(low), F.when(o != 0, o))
+    ratio = F.try_divide(_col(high) - _col(low), F.when(o != 0, o))
+    return F.when(F.abs(ratio) < F.lit(float("inf")), ratio)
 
 
 def risk_score(vol: str | Column) -> Column:

@@ -35,61 +35,22 @@ def next_close(bars: DataFrame) -> DataFrame:
     return bars.withColumn("next_close", F.lead("close", 1).over(by_ticker()))
 
 
-def with_moving_means(
-    df: DataFrame, value: str, outputs: dict[str, int], scale: int | None = None
-) -> DataFrame:
+def with_moving_means(df: DataFrame, value: str, outputs: dict[str, int]) -> DataFrame:
     """Add, for each `name: n`, the mean of `value` over the ticker's last n bars, this one included.
 
-    Null until n bars exist and whenever one of them is null. The sum over
-    the last n bars is the running total at this bar minus the running total
-    n bars earlier, so a bar costs the same whatever n; a sliding frame of n
-    rows would add its n values up again at every bar. Infinite and NaN
-    values are counted apart from the finite total, so one of them reaches
-    only the n means whose window holds it, as in a direct sum. With `scale`,
-    values are summed as integers of 10^-scale units, which makes the result
-    exact and independent of summation order.
+    Null until n bars exist and whenever one of them is null. Each mean adds up its
+    own n values, so no earlier bar can touch it, however large its value.
     """
-    v = F.col(value)
-    running = by_ticker().rowsBetween(Window.unboundedPreceding, 0)
-    if scale is None:
-        pos, neg, nan = v == F.lit(float("inf")), v == F.lit(float("-inf")), F.isnan(v)
-        part = F.when(pos | neg | nan, F.lit(0.0)).otherwise(v)
-        zero = F.lit(0.0)
-    else:
-        part = F.round(v * 10**scale).cast("bigint")
-        zero = F.lit(0).cast("bigint")
-    helpers = {"__run_sum": F.coalesce(F.sum(part).over(running), zero), "__run_count": F.count(v).over(running)}
-    if scale is None:
-        helpers |= {
-            "__run_pos": F.count_if(pos).over(running),
-            "__run_neg": F.count_if(neg).over(running),
-            "__run_nan": F.count_if(nan).over(running),
-        }
-    with_running = df.withColumns(helpers)
-
     means = {}
     for name, n in outputs.items():
-        def last_n(c: str, default) -> Column:
-            return F.col(c) - F.lag(c, n, default).over(by_ticker())
-
-        full = last_n("__run_count", 0) == n
-        if scale is None:
-            pos_n, neg_n, nan_n = last_n("__run_pos", 0), last_n("__run_neg", 0), last_n("__run_nan", 0)
-            mean = (
-                F.when((nan_n > 0) | ((pos_n > 0) & (neg_n > 0)), F.lit(float("nan")))
-                .when(pos_n > 0, F.lit(float("inf")))
-                .when(neg_n > 0, F.lit(float("-inf")))
-                .otherwise(last_n("__run_sum", 0.0) / F.lit(float(n)))
-            )
-        else:
-            mean = last_n("__run_sum", 0) / F.lit(10.0**scale) / F.lit(float(n))
-        means[name] = F.when(full, mean)
-    return with_running.withColumns(means).drop(*helpers)
-
-
-def moving_average(bars: DataFrame, lengths: Sequence[int] = (20, 50, 200), scale: int | None = None) -> DataFrame:
+        last_n = by_ticker().rowsBetween(1 - n, 0)
+        means[name] = F.when(F.count(value).over(last_n) == n, F.sum(value).over(last_n) / F.lit(float(n)))
+    return df.withColumns(means)
+
+
+def moving_average(bars: DataFrame, lengths: Sequence[int] = (20, 50, 200)) -> DataFrame:
     """Add `ma_<n>` for each length: the mean close over the ticker's last n bars."""
-    return with_moving_means(bars, "close", {f"ma_{n}": n for n in lengths}, scale)
+    return with_moving_means(bars, "close", {f"ma_{n}": n for n in lengths})
 
 
 # Trading days in a year, the usual factor for annualising daily volatility.

@@ -185,7 +185,7 @@ def duplicate_bar_dates(lines: DataFrame) -> DataFrame:
         dated.groupBy("file_path", "date")
         .agg(
             F.count("*").alias("n_lines"),
-            F.count_distinct(F.to_json(F.array(values))).alias("n_versions"),
+            F.count_distinct(values).alias("n_versions"),
         )
         .filter(F.col("n_lines") >= 2)
         .select("file_path", "date", "n_lines", (F.col("n_versions") == 1).alias("identical"))

@@ -184,12 +184,12 @@ def copied_figures(long_rows: DataFrame) -> DataFrame:
     """Companies whose figures equal another company's on every line and period.
 
     Each company's figures become one sorted array (460 entries); companies
-    are grouped by that exact array, so equal statements meet in one group
+    are grouped by its SHA-256 digest, so equal statements meet in one group
     without comparing pairs.
     """
     sig = long_rows.groupBy("company").agg(
-        F.array_sort(F.collect_list(F.struct("line_no", "period_no", F.col("value").cast("string").alias("v")))).alias("sig")
-    )
+        F.array_sort(F.collect_list(F.struct("line_no", "period_no", F.col("value").cast("string").alias("v")))).alias("all")
+    ).select("company", F.sha2(F.to_json("all"), 256).alias("sig"))
     groups = sig.groupBy("sig").agg(
         F.count(F.lit(1)).alias("group_size"), F.min("company").alias("group_first")
     ).filter(F.col("group_size") >= 2)

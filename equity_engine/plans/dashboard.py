@@ -18,6 +18,8 @@ from equity_engine.operators import features as f
 from equity_engine.operators import market as m
 from equity_engine.plans.features import features_frame
 from equity_engine.plans.quotes import landing_bars
+from equity_engine.schemas import FEATURES, PREDICTIONS
+from equity_engine.sources.tables import read_table
 
 
 def _first_ticker(features: DataFrame):
@@ -128,3 +130,23 @@ def vendor_sma_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def ticker_drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ticker's largest peak-to-trough fall of the close, with its dates."""
     return m.max_drawdown(landing_bars(spark, data_dir))
+
+
+def dashboard_from_saved_tables(
+    spark: SparkSession, features_path: str, predictions_path: str, tickers: Sequence[str] | None = None
+) -> DataFrame:
+    """Trend, risk and forecast of the selected tickers' days, from the saved tables alone.
+
+    No choice means the first five tickers; an empty list selects every row. A
+    missing feature table gives no rows, a missing prediction table no forecasts.
+    """
+    features = read_table(spark, features_path, FEATURES, missing="empty")
+    if tickers is None:
+        chosen = features.join(d.default_tickers(features).select("ticker"), "ticker", "left_semi")
+    else:
+        chosen = d.filter_tickers(features, tickers)
+    saved = read_table(spark, predictions_path, PREDICTIONS, missing="empty").select(
+        "ticker", "date", F.col("prediction").cast("int"), "probability"
+    )
+    shown = chosen.select("ticker", "date", "close", "sma_50", "sma_200", "risk_score")
+    return shown.join(saved, ["ticker", "date"], "left").orderBy("ticker", "date")

@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from equity_engine.operators import features as f
+from equity_engine.operators.quotes import ingest_bars
 from equity_engine.plans.quotes import landing_bars
 from equity_engine.schemas import FEATURES
 from equity_engine.session import run_dir
+from equity_engine.sources.price_csv import read_price_files
 from equity_engine.sources.tables import read_table, write_table
 
 
@@ -74,3 +76,11 @@ def return_volatility(spark: SparkSession, data_dir: str, n: int = 20) -> DataFr
     """Every bar's daily return and the volatility of the ticker's last `n` returns."""
     out = f.return_volatility(landing_bars(spark, data_dir), n)
     return out.select("ticker", "date", "close", "daily_return", "return_volatility", "annualized_volatility")
+
+
+def build_features_from_csv(spark: SparkSession, root: str, features_path: str | None = None) -> DataFrame:
+    """Turn a folder of per-ticker price CSV files, at any depth, into the stored feature table."""
+    path = features_path or run_dir(spark, "features")
+    bars = ingest_bars(read_price_files(spark, root))
+    write_table(f.build_features(bars), path, sort_by=["ticker", "date"])
+    return read_table(spark, path, FEATURES, missing="error")

@@ -1,6 +1,6 @@
 """Training, scoring and evaluation jobs over the feature table.
 
-One forest is fitted per session, data folder and seed, and shared by the
+One forest is fitted per session, seed and state of the input files, and shared by the
 scoring, importance and report jobs: fitting is the expensive step, and the
 same seed on the same data and layout gives the same forest anyway. The
 feature rows used for training and scoring are written once as a table under
@@ -22,7 +22,7 @@ from equity_engine.operators import model as md
 from equity_engine.plans.features import features_frame
 from equity_engine.schemas import PREDICTIONS
 from equity_engine.session import checkpoint_root, run_dir
-from equity_engine.sources.tables import read_table, write_table
+from equity_engine.sources.tables import files_stamp, read_table, write_table
 
 PREDICTION_COLUMNS = [f.name for f in PREDICTIONS.fields]
 
@@ -36,7 +36,7 @@ class TrainedForest:
     scored: DataFrame
 
 
-_FORESTS: dict[tuple[str, str, int], TrainedForest] = {}
+_FORESTS: dict[tuple, TrainedForest] = {}
 
 
 def split_train_test(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
@@ -63,9 +63,10 @@ def train_forest(features: DataFrame, seed: int = 42) -> TrainedForest:
 
 
 def trained_forest(spark: SparkSession, data_dir: str, seed: int = 42) -> TrainedForest:
-    """Fit the forest once per session, folder and seed."""
-    key = (spark.sparkContext.applicationId, data_dir.rstrip("/"), seed)
+    """Fit the forest once per session, seed and state of the input files."""
+    key = (spark.sparkContext.applicationId, files_stamp(spark, f"{data_dir.rstrip('/')}/quote_lines.parquet"), seed)
     if key not in _FORESTS:
+        _FORESTS.clear()
         _FORESTS[key] = train_forest(features_frame(spark, data_dir), seed)
     return _FORESTS[key]
 
@@ -95,9 +96,19 @@ def top_features(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     return md.top_features(feature_importances(spark, data_dir), k)
 
 
-def train_and_score(spark: SparkSession, data_dir: str, predictions_path: str | None = None) -> DataFrame:
-    """Train, score the held-out rows and store them as the prediction table."""
-    return write_prediction_table(spark, data_dir, predictions_path)
+def train_and_score(
+    spark: SparkSession, data_dir: str, predictions_path: str | None = None, reports_path: str | None = None
+) -> DataFrame:
+    """Train, score the held-out rows and store them as the prediction table, with the reports on them.
+
+    `<reports_path>/metrics` gets accuracy, ROC-AUC and the per-class figures, and
+    `<reports_path>/importances` what each input contributes.
+    """
+    reports = reports_path or run_dir(spark, "model-reports")
+    predictions = write_prediction_table(spark, data_dir, predictions_path)
+    write_table(mt.evaluate_predictions(predictions), f"{reports}/metrics")
+    write_table(feature_importances(spark, data_dir), f"{reports}/importances")
+    return predictions
 
 
 def write_prediction_table(spark: SparkSession, data_dir: str, predictions_path: str | None = None) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from equity_engine.functions import file_name_from_path
-from equity_engine.schemas import PRICE_CSV
+from equity_engine.schemas import PRICE_CSV, PRICE_FIELDS
 
 
 def scan_price_csv(spark: SparkSession, path_glob: str, recursive: bool = False) -> DataFrame:
@@ -33,3 +33,34 @@ def scan_price_csv(spark: SparkSession, path_glob: str, recursive: bool = False)
 def with_source_file(scanned: DataFrame) -> DataFrame:
     """Add `file_name`, the decoded base name of the file each row was read from."""
     return scanned.select(file_name_from_path(F.col("_metadata.file_path")).alias("file_name"), *scanned.columns)
+
+
+#: The header name of each price field.
+CSV_HEADERS = dict(zip(PRICE_FIELDS, ["Close", "High", "Low", "Open", "Volume", "20_SMA", "50_SMA", "200_SMA"]))
+
+
+def read_price_files(spark: SparkSession, root: str) -> DataFrame:
+    """Every price CSV below `root` in the layout of the landing table `quote_lines`.
+
+    A line's number is its place in its file, and its values belong to the columns
+    that the file's own header names. Path and time come from the file itself.
+    """
+    reader = spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", "*.csv")
+    files = reader.text(root, wholetext=True).select(
+        F.col("_metadata.file_path").alias("file_path"),
+        F.col("_metadata.file_modification_time").alias("file_modified"),
+        F.split("value", "\r?\n").alias("all_lines"),
+    )
+    lines = files.select(
+        "file_path", "file_modified", F.element_at("all_lines", 1).alias("header"), F.posexplode("all_lines").alias("at", "line")
+    ).filter((F.col("at") > 0) & (F.col("line") != ""))
+    all_text = ", ".join(f"c{i} string" for i in range(len(CSV_HEADERS) + 1))
+    cells = F.from_csv("line", all_text, {"mode": "PERMISSIVE"})
+    lines = lines.withColumn("cells", F.array(*[cells[f"c{i}"] for i in range(len(CSV_HEADERS) + 1)]))
+    names = F.split("header", ",")
+    fields = [F.try_element_at("cells", F.array_position(names, name).cast("int")) for name in CSV_HEADERS.values()]
+    there = [F.when(F.array_contains(names, name), field) for name, field in zip(CSV_HEADERS.values(), fields)]
+    return lines.select(
+        "file_path", "file_modified", (F.col("at") + 1).cast("int").alias("line_no"), "header",
+        F.element_at("cells", 1).alias("price"), *[value.alias(field) for field, value in zip(CSV_HEADERS, there)],
+    )

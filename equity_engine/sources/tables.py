@@ -14,22 +14,9 @@ def read_landing(spark: SparkSession, data_dir: str, name: str, schema: T.Struct
     return spark.read.schema(schema).parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
-def spread_small_scan(df: DataFrame) -> DataFrame:
-    """Spread a scan with fewer input splits than the cluster has cores.
-
-    A landing table stored as a few large row groups is read by a few tasks,
-    and the per-line parsing after it would run on those few cores. Below
-    the default parallelism a round-robin repartition spreads the lines; a
-    scan that already has enough splits (any large table) is left as it is,
-    with no extra shuffle.
-    """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
-
-
 def read_quote_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines of delivered price files."""
-    return spread_small_scan(read_landing(spark, data_dir, "quote_lines", schemas.QUOTE_LINES))
+    return read_landing(spark, data_dir, "quote_lines", schemas.QUOTE_LINES)
 
 
 def read_statement_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,6 +29,17 @@ def read_workbook_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_landing(spark, data_dir, "workbook_files", schemas.WORKBOOK_FILES)
 
 
+def files_stamp(spark: SparkSession, path: str) -> tuple[tuple[str, int, int], ...]:
+    """Path, size and modification time of every file at or below `path`; it changes when the data does."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listFiles(hpath, True)
+    found = []
+    while files.hasNext():
+        file = files.next()
+        found.append((file.getPath().toString(), file.getLen(), file.getModificationTime()))
+    return tuple(sorted(found))
+
+
 def _path_holds_files(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)

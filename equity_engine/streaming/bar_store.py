@@ -24,7 +24,9 @@ batch it holds; reads then take the newest committed snapshot plus the
 batches after it, so a read costs one table of current bars and the recent
 change sets, however long the stream has run. The merge is associative
 (greatest line, earliest arrival, summed file counts), so a snapshot merges
-with later change sets exactly as its batches would. Compaction removes
+with later change sets exactly as its batches would. A snapshot counts only
+while the batches it was made from are as they were; if an older day is added or
+written again, reads go back to the change sets. Compaction removes
 nothing: older folders stay until a retention job outside this library
 clears them.
 """
@@ -38,6 +40,9 @@ from pyspark.sql import functions as F
 
 from equity_engine.operators.quotes import BAR_VALUES, WINNER_KEY
 
+# In a snapshot's folder, the file that lists its batches; readers of the table skip it by its name.
+COVERED = "_batches"
+
 CHANGE_COLUMNS = ["ticker", "date", "win", "first_seen", "n_files"]
 
 
@@ -73,6 +78,12 @@ def write_changes(changes: DataFrame, store: str, batch_id: int) -> None:
     changes.select(*CHANGE_COLUMNS).write.mode("overwrite").parquet(batch_path(store, batch_id))
 
 
+def is_committed(spark: SparkSession, store: str, batch_id: int) -> bool:
+    """Whether the batch's folder carries the mark of a complete write."""
+    marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(batch_path(store, batch_id), "_SUCCESS")
+    return marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(marker)
+
+
 def write_many_batches(changes: DataFrame, store: str) -> None:
     """Store the change sets of many batches in one job, one folder per `batch_id`.
 
@@ -121,10 +132,36 @@ def committed_batches(spark: SparkSession, store: str, after: int = -1) -> list[
     return [path for batch_id, path in _committed(spark, store, "batch_id=") if batch_id > after]
 
 
+def _batch_times(spark: SparkSession, store: str, last: int) -> str:
+    """Number and modification time of every batch folder up to `last`, from one listing."""
+    root = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(store)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = []
+    for st in fs.listStatus(root):
+        name = st.getPath().getName()
+        if name.startswith("batch_id=") and int(name[len("batch_id=") :]) <= last:
+            found.append(f"{name} {st.getModificationTime()}")
+    return "\n".join(sorted(found))
+
+
 def latest_snapshot(spark: SparkSession, store: str) -> tuple[int, str] | None:
-    """The newest committed snapshot: the last batch id it holds and its folder."""
-    snapshots = _committed(spark, store, "snapshot_upto=")
-    return snapshots[-1] if snapshots else None
+    """The newest snapshot that still holds for its batches: the last batch id in it and its folder.
+
+    A snapshot lists the batches it was made from. If one was written again since,
+    or one with an older number was added, the snapshot no longer counts.
+    """
+    jvm, snapshots = spark.sparkContext._jvm, _committed(spark, store, "snapshot_upto=")
+    for last, path in reversed(snapshots):
+        listed = jvm.org.apache.hadoop.fs.Path(path, COVERED)
+        fs = listed.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        if not fs.exists(listed):
+            continue
+        stream = fs.open(listed)
+        made_from = jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+        stream.close()
+        if made_from == _batch_times(spark, store, last):
+            return last, path
+    return None
 
 
 def read_changes(spark: SparkSession, store: str) -> DataFrame | None:
@@ -172,10 +209,15 @@ def compact(spark: SparkSession, store: str) -> str | None:
     newer = [(batch_id, p) for batch_id, p in _committed(spark, store, "batch_id=") if batch_id > last]
     if not newer:
         return snapshot_path(store, snapshot[0]) if snapshot else None
+    made_from = _batch_times(spark, store, newer[-1][0])
     changes = _snapshot_and_batches(spark, store, snapshot, [p for _, p in newer])
     merged = _merge_change_rows(changes)
     out = snapshot_path(store, newer[-1][0])
     merged.sortWithinPartitions("ticker", "date").write.mode("overwrite").parquet(out)
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(out, COVERED)
+    stream = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(path, True)
+    stream.write(bytearray(made_from, "utf-8"))
+    stream.close()
     return out
 
 

@@ -5,7 +5,7 @@ file stream with a declared schema. Each micro-batch is typed, reduced to its
 change set and upserted into the bar store (`bar_store`); progress lives in
 the query's checkpoint, so a stopped query resumes where it stopped, and the
 batch that was running when it stopped is re-applied under the same batch id,
-replacing its own partial output. No file is dropped for lateness: the
+replacing its own partial output; a batch already committed is left alone. No file is dropped for lateness: the
 winning rule, not arrival order, decides which line a bar keeps.
 
 A second sink keeps per-day risk figures current: after a batch's bars are
@@ -32,13 +32,15 @@ BatchFn = Callable[[DataFrame, int], None]
 DEFAULT_BATCH_BYTES = 128 * 1024 * 1024
 
 # How much older than the newest file seen a file may be and still be read.
-DEFAULT_MAX_FILE_AGE = "365d"
+DEFAULT_MAX_FILE_AGE = "36500d"
 
 
 def upsert_bars(store: str) -> BatchFn:
     """A foreachBatch function that upserts a micro-batch of lines into the bar store."""
 
     def run(batch: DataFrame, batch_id: int) -> None:
+        if bar_store.is_committed(batch.sparkSession, store, batch_id):
+            return
         bar_store.write_changes(bar_store.batch_changes(typed_lines(batch)), store, batch_id)
 
     return run
@@ -97,10 +99,9 @@ def start_quote_ingest(
     fixed file count would give batches whose fixed cost dwarfs their work.
     `max_files_per_trigger`, when given, sizes them by file count instead.
     A file whose modification time is more than `max_file_age` older than the
-    newest file seen is ignored by Spark's file source, so the default is
-    long: a feed that keeps a late file's original time still gets it
-    ingested. Spark remembers each file seen within that age, so the age
-    bounds the memory the stream keeps for the file list.
+    newest file seen is ignored by Spark's file source, so the default is a
+    century: no file is too late. Spark remembers each file seen within that
+    age, so a feed that clears its landing folder can set a shorter one.
     `available_now` processes every file present and stops (the usual
     scheduled run); otherwise the query keeps running and picks up new
     files as they land.

@@ -100,8 +100,6 @@ def test_moving_average_counts_bars_and_nulls(spark):
     df = spark.createDataFrame(lines_of("file:/x/M_technicals.csv", rows), QUOTE_LINES)
     got = f.moving_average(ingest_bars(df), (3,)).orderBy("date").collect()
     assert [r.ma_3 for r in got] == [None, None, 2.0, None, None, None, 6.0]
-    exact = f.moving_average(ingest_bars(df), (3,), scale=2).orderBy("date").collect()
-    assert [r.ma_3 for r in exact] == [None, None, 2.0, None, None, None, 6.0]
 
 
 def test_moving_average_after_leading_nulls_and_an_infinite_close(spark):
@@ -141,3 +139,17 @@ def test_return_volatility_over_a_short_window(spark):
     assert vols[:2] == [None, None] and abs(vols[2] - 0.02 ** 0.5) < 1e-12
     assert vols[3:6] == [None, None, None] and abs(vols[6]) < 1e-12
     assert abs(got[2].annualized_volatility - 2 * 0.02 ** 0.5) < 1e-12
+
+
+def test_a_huge_close_leaves_later_means_alone(spark):
+    closes = ["1e17", "14", "15", "16", "17", "18"]
+    rows = [(f"2024-01-{i + 1:02d}", c, "9", "0", "1", "1") for i, c in enumerate(closes)]
+    df = spark.createDataFrame(lines_of("file:/x/H_technicals.csv", rows), QUOTE_LINES)
+    got = [r.ma_3 for r in f.moving_average(ingest_bars(df), (3,)).orderBy("date").collect()]
+    assert got[3:] == [15.0, 16.0, 17.0]
+
+
+def test_a_volatility_that_is_not_finite_is_null(spark):
+    rows = [("2024-01-01", "10", "Infinity", "9", "10", "5"), ("2024-01-02", "10", "Infinity", "Infinity", "10", "5")]
+    df = spark.createDataFrame(lines_of("file:/x/V_technicals.csv", rows), QUOTE_LINES)
+    assert [r.volatility for r in f.bar_risk(ingest_bars(df)).collect()] == [None, None]

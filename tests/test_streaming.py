@@ -119,3 +119,40 @@ def test_late_file_with_an_old_time_is_still_read(spark, tmp_dir):
     bars = bar_store.read_bars(spark, store)
     a1 = bars.filter("ticker = 'A' AND date = '2024-01-01'").first()
     assert a1.versions == 2 and a1.close == 10.0
+
+
+def test_a_file_more_than_a_year_older_than_the_newest_is_read(spark, tmp_dir):
+    import os
+    import time
+
+    landing, args = f"{tmp_dir}/landing", (f"{tmp_dir}/ckpt", qs.upsert_bars(f"{tmp_dir}/bars"))
+    land(spark, landing, BATCHES[:1])
+    qs.run_to_completion(qs.start_quote_ingest(spark, landing, *args))
+    land(spark, landing, BATCHES[3:], first=1)
+    old = time.time() - 400 * 86400
+    for name in os.listdir(f"{landing}/arrival=001"):
+        os.utime(f"{landing}/arrival=001/{name}", (old, old))
+    qs.run_to_completion(qs.start_quote_ingest(spark, landing, *args))
+    assert {r.ticker for r in bar_store.read_bars(spark, f"{tmp_dir}/bars").collect()} == {"A", "B"}
+
+
+def test_a_snapshot_does_not_hide_an_older_batch_added_later(spark, tmp_dir):
+    from equity_engine.plans.tables import merge_delivery_batch
+
+    store = f"{tmp_dir}/bars"
+    for number, rows in ((20240201, BATCHES[0]), (20240301, BATCHES[1])):
+        merge_delivery_batch(spark.createDataFrame(rows, QUOTE_LINES), store, number)
+    bar_store.compact(spark, store)
+    assert bar_store.latest_snapshot(spark, store)[0] == 20240301
+    merge_delivery_batch(spark.createDataFrame(BATCHES[3], QUOTE_LINES), store, 20240115)
+    assert {r.ticker for r in bar_store.read_bars(spark, store).collect()} == {"A", "B"}
+
+
+def test_a_stop_in_the_middle_of_a_write_is_made_good(spark, tmp_dir):
+    store = f"{tmp_dir}/bars"
+    changes = bar_store.batch_changes(qs.typed_lines(spark.createDataFrame(BATCHES[1], QUOTE_LINES)))
+    bar_store.write_changes(changes.limit(1), store, 0)
+    spark._jvm.java.io.File(f"{bar_store.batch_path(store, 0)}/_SUCCESS").delete()
+    assert bar_store.read_bars(spark, store).count() == 0
+    qs.upsert_bars(store)(spark.createDataFrame(BATCHES[1], QUOTE_LINES), 0)
+    assert bar_store.read_bars(spark, store).count() == 4

@@ -64,3 +64,36 @@ def test_daily_merge_equals_ingest_and_reruns_change_nothing(spark, tmp_dir):
     first_run = sorted(merged.collect())
     again = merge_quote_deliveries(spark, f"{tmp_dir}/landing", store)
     assert sorted(again.collect()) == first_run
+
+
+def test_features_from_csv_files_equal_those_from_the_landing_table(spark, tmp_dir):
+    from equity_engine.operators.features import build_features
+    from equity_engine.operators.quotes import ingest_bars
+    from equity_engine.plans.features import build_features_from_csv
+    from equity_engine.sources.price_csv import read_price_files
+
+    os.makedirs(f"{tmp_dir}/csv/feed")
+    with open(f"{tmp_dir}/csv/feed/AB&C_technicals.csv", "w") as file:
+        file.write("Price,Close,High,Low,Open,Volume,20_SMA,50_SMA\nTicker,AB&C.XS,,,,,,\nDate,,,,,,,\n")
+        file.write("2024-01-02,11,12,10,10,5,,\n2024-01-01,10,11,9,10,5,,\n2024-01-03,9,12,8,10,5,,7\n")
+    with open(f"{tmp_dir}/csv/D_technicals.csv", "w") as file:
+        file.write("Date,Open,Close,High,Low,Volume\n2024-01-01,10,1,11,9,5\n2024-01-02,10,2,11,9,5\n")
+    lines = read_price_files(spark, f"{tmp_dir}/csv")
+    got = sorted(build_features_from_csv(spark, f"{tmp_dir}/csv").collect())
+    assert got == sorted(build_features(ingest_bars(lines)).collect())
+    assert [(r.ticker, r.date.day, r.close, r.target) for r in got] == [("AB&C", 1, 10.0, 1), ("AB&C", 2, 11.0, 0), ("D", 1, 1.0, 1)]
+
+
+def test_dashboard_from_saved_tables(spark, tmp_dir):
+    from equity_engine.plans.dashboard import dashboard_from_saved_tables
+    from equity_engine.schemas import PREDICTIONS
+
+    row = (datetime.date(2024, 1, 1), 1.0, 1.0, 1.0, 1.0, 5, 0.0, None, 1, 0.0, None, None)
+    write_table(spark.createDataFrame([(t, *row) for t in "ABCDEFG"], FEATURES), f"{tmp_dir}/features")
+    shown = dashboard_from_saved_tables(spark, f"{tmp_dir}/features", f"{tmp_dir}/none", ["B"])
+    assert [(r.ticker, r.prediction) for r in shown.collect()] == [("B", None)]
+    plan = shown._jdf.queryExecution().toString()
+    assert "PushedFilters: [In(ticker, [B])]" in plan or "EqualTo(ticker,B)" in plan
+    assert "Window" not in plan
+    assert dashboard_from_saved_tables(spark, f"{tmp_dir}/features", f"{tmp_dir}/none").count() == 5
+    assert PREDICTIONS.fieldNames()[:2] == ["ticker", "date"]

@@ -22,7 +22,7 @@ import regex
 from equity_engine.llm import words
 
 #: Pieces a worker remembers; when there are more, it starts anew.
-MOST_PIECES = 800_000
+MOST_PIECES = 500_000
 #: Slots of the table by hash, and the longest piece, in bytes, that is found by it.
 _SLOTS = 1 << 21
 _HASHED_BYTES = 64
@@ -165,7 +165,7 @@ def encode_by_words(spec: dict, ids_of: Callable[[set[str]], dict[str, list[int]
 
     def encode_new(texts: list[str]) -> list[list[int]]:
         split = list(map(words_of, texts))
-        if len(known) > MOST_PIECES // 2:
+        if len(known) > MOST_PIECES // 4:
             known.clear()
         known.update({(mark,): ids for mark, ids in added.items()})
         known.update(ids_of({word for own in split for word in own if word not in known}))

@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Bytes of text that are looked at together, and that are hashed together.
-GROUP_BYTES = 1 << 22
+GROUP_BYTES = 1 << 20
 STRETCH = 1 << 19
 
 _BASE = 0x9E3779B97F4A7C15

@@ -59,15 +59,18 @@ def top_k(vectors: DataFrame, is_query, k: int = 10, scale: int = 1024) -> DataF
     whole = F.transform(x, lambda v: F.floor(v.cast("double") * scale).cast("double"))
     ready = vectors.filter(sound & (F.size(x) > 0)).select(F.col("vec_id").cast("long"), whole.alias("v"), F.size(x).alias("dims"))
 
-    def blocks(rows: DataFrame, size: int, name: str) -> DataFrame:
-        """Rows dealt into blocks of about `size` vectors of one length, by hash."""
-        many = rows.count() // size + 1
-        return rows.withColumn(name, F.pmod(F.xxhash64("vec_id"), F.lit(many)).cast("int"))
+    def in_block(many: int):
+        return F.pmod(F.xxhash64("vec_id"), F.lit(many)).cast("int")
 
-    queries = blocks(ready.filter(is_query), QUERY_BLOCK, "query_block")
+    asked = ready.filter(is_query)
+    many, many_queries = ready.count() // BLOCK + 1, asked.count() // QUERY_BLOCK + 1
+    queries = asked.withColumn("query_block", in_block(many_queries))
     query_sets = queries.groupBy("dims", "query_block").agg(F.collect_list(F.struct("vec_id", "v")).alias("queries"))
-    candidates = blocks(ready, BLOCK, "block").groupBy("dims", "block").agg(F.collect_list(F.struct("vec_id", "v")).alias("rows"))
-    pairs = candidates.join(query_sets, "dims").select("rows", "queries")  # blocks, not rows, meet each other
+    query_sets = query_sets.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(many - 1))))
+    candidates = ready.withColumn("block", in_block(many)).groupBy("dims", "block").agg(F.collect_list(F.struct("vec_id", "v")).alias("rows"))
+    # Blocks, not rows, meet each other. A pair is little data but much work, so each gets a task.
+    pairs = candidates.join(query_sets, ["dims", "block"]).repartition(many * many_queries, "block", "query_block")
+    pairs = pairs.select("rows", "queries")
 
     def unpack(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         rows = column.values.slice(column.offsets[0].as_py(), column.offsets[1].as_py() - column.offsets[0].as_py())

@@ -119,7 +119,11 @@ def build_features(bars: DataFrame, missing_sma: str = "compute") -> DataFrame:
     close dropped, so each ticker's last bar and the bar before a null close
     disappear, and no label points past a dropped bar.
     """
-    labelled = label_bars(bars, missing_sma)
+    return complete_rows(label_bars(bars, missing_sma))
+
+
+def complete_rows(labelled: DataFrame) -> DataFrame:
+    """The labelled bars that have a target, a risk score and a close, in the feature table's columns."""
     kept = labelled.filter(
         F.col("target").isNotNull() & F.col("risk_score").isNotNull() & F.col("close").isNotNull()
     )

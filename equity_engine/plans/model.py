@@ -17,9 +17,11 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from equity_engine.operators import features as ft
 from equity_engine.operators import metrics as mt
 from equity_engine.operators import model as md
 from equity_engine.plans.features import features_frame
+from equity_engine.plans.quotes import landing_bars
 from equity_engine.schemas import PREDICTIONS
 from equity_engine.session import checkpoint_root, run_dir
 from equity_engine.sources.tables import files_stamp, read_table, write_table
@@ -121,6 +123,25 @@ def write_prediction_table(spark: SparkSession, data_dir: str, predictions_path:
     return read_table(spark, path, PREDICTIONS, missing="error")
 
 
+def next_day_signals(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
+    """Forecast the next close's direction from each ticker's latest bar.
+
+    The latest bar has no next close yet, so the feature table never holds it. The
+    forest learns from every usable feature row, none held out. A ticker whose latest
+    bar lacks a close, a volume or a risk score gives no row.
+    """
+    checkpoint_root(spark)
+    path = run_dir(spark, "labelled-bars")
+    is_latest = F.lead("date").over(ft.by_ticker()).isNull()
+    ft.label_bars(landing_bars(spark, data_dir)).withColumn("is_latest", is_latest).write.parquet(path)
+    labelled = spark.read.parquet(path)
+    model = md.fit_forest(md.model_rows(ft.complete_rows(labelled)), seed=seed)
+    latest = labelled.filter("is_latest AND close IS NOT NULL AND risk_score IS NOT NULL")
+    return md.score(model, md.model_rows(latest)).select(
+        "ticker", "date", "close", "risk_score", "bullish_ma", "prediction", "probability"
+    )
+
+
 def model_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accuracy, ROC-AUC and the per-class figures of the forest's test scores."""
     return mt.evaluate_predictions(trained_forest(spark, data_dir).scored)

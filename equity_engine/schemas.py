@@ -39,6 +39,9 @@ STATEMENT_LINES = T.StructType(
     ]
 )
 
+# The company behind each listed ticker.
+TICKER_COMPANIES = T.StructType([T.StructField("ticker", T.StringType()), T.StructField("company", T.StringType())])
+
 # Spark's binaryFile layout, as delivered workbooks arrive.
 WORKBOOK_FILES = T.StructType(
     [

@@ -29,6 +29,11 @@ def read_workbook_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_landing(spark, data_dir, "workbook_files", schemas.WORKBOOK_FILES)
 
 
+def read_ticker_companies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The register of listed tickers and their companies."""
+    return read_landing(spark, data_dir, "ticker_companies", schemas.TICKER_COMPANIES)
+
+
 def files_stamp(spark: SparkSession, path: str) -> tuple[tuple[str, int, int], ...]:
     """Path, size and modification time of every file at or below `path`; it changes when the data does."""
     hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)

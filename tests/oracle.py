@@ -9,7 +9,7 @@ import os
 import duckdb
 import pandas as pd
 
-LANDING_TABLES = ("quote_lines", "statement_lines", "workbook_files")
+LANDING_TABLES = ("quote_lines", "statement_lines", "workbook_files", "ticker_companies")
 
 
 def duck(sql: str, data_dir: str) -> pd.DataFrame:

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from equity_engine.operators import metrics as mt
 from equity_engine.operators import model as md
-from equity_engine.plans.model import train_forest
+from equity_engine.plans.model import next_day_signals, train_forest
+from equity_engine.plans.quotes import landing_bars
 
 
 @pytest.fixture(scope="module")
@@ -66,3 +67,14 @@ def test_one_class_training(spark, planted):
     ones = planted.withColumn("target", F.lit(1))
     scored = train_forest(ones).scored
     assert {r.probability for r in scored.select("probability").distinct().collect()} == {1.0}
+
+
+def test_next_day_signals_score_only_latest_bars(spark, odd_dir):
+    signals = next_day_signals(spark, odd_dir).toPandas()
+    bars = landing_bars(spark, odd_dir).select("ticker", "date", "close", "volume").toPandas()
+    last = bars.sort_values("date").groupby("ticker", as_index=False).nth(-1).set_index("ticker")
+    assert len(signals) and signals["ticker"].is_unique
+    assert (last.loc[signals["ticker"], "date"].values == signals["date"].values).all()
+    assert last.loc[signals["ticker"], ["close", "volume"]].notna().all().all()
+    assert signals["probability"].between(0, 1).all()
+    assert ((signals["probability"] > 0.5) == (signals["prediction"] == 1)).all()

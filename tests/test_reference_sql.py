@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from equity_engine.plans import dashboard, dashboard_sql, features, model, model_sql, quotes, quotes_sql
+from equity_engine.plans import analysis, analysis_sql, dashboard, dashboard_sql, features, model, model_sql, quotes, quotes_sql
 from equity_engine.plans import statements, statements_sql, tables, tables_sql
 from oracle import assert_same
 
@@ -15,6 +15,7 @@ PAIRS = [
     (model, model_sql),
     (statements, statements_sql),
     (tables, tables_sql),
+    (analysis, analysis_sql),
 ]
 
 CASES = [

@@ -29,6 +29,9 @@ _HASHED_BYTES = 64
 
 _FOLDED = np.arange(256, dtype=np.uint8)
 _FOLDED[65:91] += 32
+_LETTER = np.zeros(256, bool)
+_LETTER[[*range(65, 91), *range(97, 123)]] = True
+_OTHER_ASCII = ~_LETTER & (np.arange(256) < 128)
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -47,11 +50,14 @@ class Encoder:
 
     With a vocabulary whose words carry an end mark, white space only separates
     and case is folded: pieces are the words. Otherwise a piece is a word with the
-    white space before it. `encode_new` returns the ids of pieces not seen before.
+    white space before it, and byte-level vocabularies, which never join a letter to a
+    mark or digit after it, cut it there too. `encode_new` returns the ids of pieces not seen before.
     """
 
     def __init__(self, spec: dict, encode_new: Callable[[list[str]], list[list[int]]]):
         self.words_only = bool(spec["model"].get("end_of_word_suffix"))
+        cutter = spec.get("pre_tokenizer") or {}
+        self.letters_end_pieces = cutter.get("type") == "ByteLevel" and cutter.get("use_regex", True)
         self.encode_new = encode_new
         self.marks = [t["content"].lower().encode() for t in spec.get("added_tokens", [])]
         ids = [*spec["model"]["vocab"].values(), *(t["id"] for t in spec.get("added_tokens", []))]
@@ -76,17 +82,21 @@ class Encoder:
         return np.concatenate(ids), np.concatenate([[0], np.cumsum(np.concatenate(counts))]).astype(np.int64)
 
     def _group(self, data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        if self.words_only:
-            # A special token is recognised before case is folded.
-            folded = _FOLDED[data]
-            low = folded.tobytes()
-            data = data if any(mark in low for mark in self.marks) else folded
-        start, end = words.word_spans(words.white_space(data), at)
+        folded = _FOLDED[data]
+        low = folded.tobytes()
+        # A special token is recognised before case is folded or words are cut.
+        marked = any(mark in low for mark in self.marks)
+        if self.words_only and not marked:
+            data = folded
+        white = words.white_space(data)
+        start, end = words.word_spans(white, at)
         if not self.words_only:
             # White space goes with the word after it, and at the end of a text stands alone.
             edge = np.zeros(len(data) + 1, bool)
             edge[end] = edge[at] = True
             edge[len(data)] = len(data) > 0
+            if self.letters_end_pieces and not marked:
+                edge[1:-1] |= _LETTER[data[:-1]] & _OTHER_ASCII[data[1:]] & ~white[1:]
             edges = np.flatnonzero(edge)
             start, end = edges[:-1], edges[1:]
         piece = self._pieces(data, start, end)
@@ -187,15 +197,15 @@ def library_encoder(source: str) -> Encoder:
         return Encoder(spec, encode_by_words(spec, lambda new: {w: [t.id for t in merge(w)] for w in new}))
     letters = byte_letters()
 
-    def one_word(text: str) -> bool:
-        return text[:1] == " " and text[1:].isalpha()
-
     def encode_new(texts: list[str]) -> list[list[int]]:
-        rest = [text for text in texts if not one_word(text)]
+        alone = [text.removeprefix(" ").isalpha() for text in texts]
+        rest = [text for text, one_word in zip(texts, alone) if not one_word]
         whole = iter(library.encode_batch_fast(rest, add_special_tokens=False))
         return [
-            [t.id for t in merge("".join([letters[b] for b in text.encode()]))] if one_word(text) else next(whole).ids
-            for text in texts
+            [t.id for t in merge(text.replace(" ", letters[32]) if text.isascii() else "".join([letters[b] for b in text.encode()]))]
+            if one_word
+            else next(whole).ids
+            for text, one_word in zip(texts, alone)
         ]
 
     return Encoder(spec, encode_new)

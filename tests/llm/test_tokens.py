@@ -5,12 +5,13 @@ from __future__ import annotations
 import os
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tokenizers
 from pyspark.sql import functions as F
 
 from equity_engine.llm import bpe, packing, repair
-from equity_engine.llm.tokens import tokenizer_file
+from equity_engine.llm.tokens import library_encoder, tokenizer_file
 
 # Made-up texts: empty, spaced, accented and very long ones, and the vocabularies' own marks.
 TEXTS = [
@@ -39,6 +40,15 @@ def test_trie_encoding_equals_the_library(docs):
         assert found[i].decoded == library.decode(ids, skip_special_tokens=False)
 
 
+def test_pieces_cut_after_letters_have_the_librarys_ids():
+    # Made-up texts without special tokens, so that words are cut before marks and digits.
+    texts = ["I'll say: don't, 'stop'! (x)y_z", "a1b2 é, été. naïve-ish", "http://a.b/c?d=e", "end.", "", "x' s 'S 's  ,a ,", "Ünï\tcode\n\n.b"]
+    library = tokenizers.Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    ids, ends = library_encoder(tokenizer_file("byte_bpe_50k.json"))(pa.array(texts))
+    for text, a, b in zip(texts, ends, ends[1:]):
+        assert ids[a:b].tolist() == library.encode(text, add_special_tokens=False).ids
+
+
 def test_packing_holds_every_token_once_and_the_mix(docs):
     want = [[*ids, 2] for ids in ids_of("word_bpe_49k.json")]
     pieces = packing.pack(docs, tokenizer_file("word_bpe_49k.json"), 2, sequence_length=256, window_tokens=2048).collect()

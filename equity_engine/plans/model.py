@@ -22,7 +22,7 @@ from equity_engine.operators import metrics as mt
 from equity_engine.operators import model as md
 from equity_engine.plans.features import features_frame
 from equity_engine.plans.quotes import landing_bars
-from equity_engine.schemas import PREDICTIONS
+from equity_engine.schemas import PREDICTIONS, WALK_FORWARD
 from equity_engine.session import checkpoint_root, run_dir
 from equity_engine.sources.tables import files_stamp, read_table, write_table
 
@@ -145,3 +145,38 @@ def next_day_signals(spark: SparkSession, data_dir: str, seed: int = 42) -> Data
 def model_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accuracy, ROC-AUC and the per-class figures of the forest's test scores."""
     return mt.evaluate_predictions(trained_forest(spark, data_dir).scored)
+
+
+def walk_forward_evaluation(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
+    """Backtest the forecast: score each calendar year with a forest that knows only what came before it.
+
+    A row can train a year's forest if its next bar, which decides its target, is dated
+    before that year. One row per year with rows to train on and to test. Each year's
+    figures are stored as soon as they are known.
+    """
+    checkpoint_root(spark)
+    rows_path, report_path = run_dir(spark, "dated-rows"), run_dir(spark, "walk-forward")
+    labelled = ft.label_bars(landing_bars(spark, data_dir)).withColumn("known", F.lead("date").over(ft.by_ticker()))
+    usable = md.model_rows(labelled.filter("target IS NOT NULL AND risk_score IS NOT NULL AND close IS NOT NULL"))
+    usable.select("ticker", "date", "known", *md.MODEL_INPUTS, "target").write.parquet(rows_path)
+    rows = spark.read.parquet(rows_path)
+    # A handful of years, whatever the number of rows.
+    per_year = {r["year"]: r["n"] for r in rows.groupBy(F.year("date").alias("year")).agg(F.count("*").alias("n")).collect()}
+    for year in sorted(per_year):
+        past = rows.filter(F.col("known") < F.make_date(F.lit(year), F.lit(1), F.lit(1)))
+        n_train = past.count()
+        if not n_train:
+            continue
+        test = rows.filter(F.year("date") == year)
+        scored_path = run_dir(spark, f"scored-{year}")
+        md.score(md.fit_forest(past, seed=seed), test).select("target", "prediction", "probability").write.parquet(scored_path)
+        scored = spark.read.parquet(scored_path)
+        report = scored.agg(
+            F.lit(year).alias("year"),
+            F.lit(n_train).cast("bigint").alias("n_train"),
+            F.count("*").alias("n_test"),
+            F.avg(F.col("target").cast("double")).alias("up_share"),
+            F.avg((F.col("prediction") == F.col("target")).cast("double")).alias("accuracy"),
+        )
+        report.withColumn("roc_auc", mt.roc_auc(scored).scalar()).write.mode("append").parquet(report_path)
+    return read_table(spark, report_path, WALK_FORWARD, missing="empty")

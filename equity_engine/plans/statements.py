@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from equity_engine.operators import statements as st
 from equity_engine.session import run_dir
+from equity_engine.sources.statement_csv import read_statement_files
 from equity_engine.sources.tables import read_statement_lines
 
 
@@ -27,11 +28,18 @@ def long_statements(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_statements(spark: SparkSession, data_dir: str, statements_path: str | None = None) -> DataFrame:
     """Load each company's latest statement, store the long table and read it back."""
-    path = statements_path or run_dir(spark, "statements")
-    long_statements(spark, data_dir).sortWithinPartitions("company", "line_no", "period_no").write.mode(
-        "overwrite"
-    ).parquet(path)
-    return spark.read.parquet(path).select(*st.LONG_COLUMNS)
+    return _store(long_statements(spark, data_dir), statements_path)
+
+
+def load_statements_from_csv(spark: SparkSession, root: str, statements_path: str | None = None) -> DataFrame:
+    """Load each company's latest statement from the CSV files below `root`, in either dialect."""
+    return _store(st.load_statements(read_statement_files(spark, root)), statements_path)
+
+
+def _store(long: DataFrame, statements_path: str | None) -> DataFrame:
+    path = statements_path or run_dir(long.sparkSession, "statements")
+    long.sortWithinPartitions("company", "line_no", "period_no").write.mode("overwrite").parquet(path)
+    return long.sparkSession.read.parquet(path).select(*st.LONG_COLUMNS)
 
 
 def statement_item_series(spark: SparkSession, data_dir: str) -> DataFrame:

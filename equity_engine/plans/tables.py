@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from equity_engine.operators.quotes import BAR_COLUMNS, typed_lines
 from equity_engine.plans.features import write_feature_table
-from equity_engine.schemas import FEATURES
+from equity_engine.schemas import FEATURES, MERGED_DAYS
 from equity_engine.session import run_dir
 from equity_engine.sources.tables import read_quote_lines, read_table
 from equity_engine.streaming import bar_store
@@ -30,18 +32,34 @@ def merge_delivery_batch(lines: DataFrame, store: str, batch_id: int) -> None:
 
 
 def merge_quote_deliveries(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
-    """Merge each arrival day's files into the bars table and return the table.
-
-    A day's batch is every file whose `file_modified` falls on that day, and
-    its batch id is the day as yyyyMMdd. Every day's change set comes out of
-    one aggregation on `(day, ticker, date)` in a single job, which scans the
-    lines once, and is stored in the day's own folder. The merge rule is
-    associative, so the table equals merging the days one by one in day
-    order, and rerunning a day replaces only that day's change set.
+    """Merge the arrival days that are new or have new lines into the bars table, and return the table.
+
+    A day's batch is every file whose `file_modified` falls on that day, and its
+    batch id is the day as yyyyMMdd. The store remembers which files and how many
+    lines each day had, so a later run reads only paths and times of the days merged
+    before. The change sets of all new days come out of one aggregation on
+    `(day, ticker, date)`. The merge rule is associative, so the table equals merging
+    the days one by one in any order. A store that grows is compacted after each run.
     """
     store = store or run_dir(spark, "bars-store")
-    typed = typed_lines(read_quote_lines(spark, data_dir))
-    day = F.date_format(F.to_date("file_modified"), "yyyyMMdd").cast("bigint")
-    changes = bar_store.batch_changes(typed.withColumn("batch_id", day), by=("batch_id",))
-    bar_store.write_many_batches(changes, store)
+    lines = read_quote_lines(spark, data_dir)
+    day = F.coalesce(F.date_format(F.to_date("file_modified"), "yyyyMMdd").cast("bigint"), F.lit(0))
+    merged_before = read_table(spark, f"{store}/merged_days", MERGED_DAYS, missing="empty")
+    present = lines.groupBy(day.alias("batch_id")).agg(
+        F.sum(F.xxhash64("file_path", "file_modified").cast("decimal(38,0)")).cast("string").alias("stamp")
+    )
+    # One row per calendar day.
+    new_days = present.join(merged_before, ["batch_id", "stamp"], "left_anti").collect()
+    if new_days:
+        days = [row["batch_id"] for row in new_days]
+        new_lines = lines.filter(day.isin(days))
+        if min(days):
+            first = datetime.datetime.strptime(str(min(days)), "%Y%m%d").date()
+            new_lines = new_lines.filter(F.col("file_modified") >= F.lit(first).cast("timestamp"))
+        changes = bar_store.batch_changes(typed_lines(new_lines).withColumn("batch_id", day), by=("batch_id",))
+        grows = bool(bar_store.committed_batches(spark, store))
+        bar_store.write_many_batches(changes, store)
+        spark.createDataFrame(new_days, MERGED_DAYS).coalesce(1).write.mode("append").parquet(f"{store}/merged_days")
+        if grows:
+            bar_store.compact(spark, store)
     return bar_store.read_bars(spark, store).select(*MERGED_COLUMNS)

@@ -123,3 +123,18 @@ STATEMENTS_LONG = T.StructType(
 
 def column_names(schema: T.StructType) -> list[str]:
     return [f.name for f in schema.fields]
+
+# The backtest: one row per calendar year.
+WALK_FORWARD = T.StructType(
+    [
+        T.StructField("year", T.IntegerType()),
+        T.StructField("n_train", T.LongType()),
+        T.StructField("n_test", T.LongType()),
+        T.StructField("up_share", T.DoubleType()),
+        T.StructField("accuracy", T.DoubleType()),
+        T.StructField("roc_auc", T.DoubleType()),
+    ]
+)
+
+# What the bar store has merged: each arrival day and a hash of the files and lines it had.
+MERGED_DAYS = T.StructType([T.StructField("batch_id", T.LongType()), T.StructField("stamp", T.StringType())])

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from equity_engine.operators import metrics as mt
 from equity_engine.operators import model as md
-from equity_engine.plans.model import next_day_signals, train_forest
+from equity_engine.plans.model import next_day_signals, select_model_inputs, train_forest, walk_forward_evaluation
 from equity_engine.plans.quotes import landing_bars
 
 
@@ -78,3 +78,20 @@ def test_next_day_signals_score_only_latest_bars(spark, odd_dir):
     assert last.loc[signals["ticker"], ["close", "volume"]].notna().all().all()
     assert signals["probability"].between(0, 1).all()
     assert ((signals["probability"] > 0.5) == (signals["prediction"] == 1)).all()
+
+
+def test_backtest_trains_only_on_what_was_known_before_each_year(spark, odd_dir):
+    report = {r.year: r for r in walk_forward_evaluation(spark, odd_dir).collect()}
+    bars = landing_bars(spark, odd_dir).select("ticker", "date").toPandas().sort_values(["ticker", "date"])
+    bars["known"] = bars.groupby("ticker")["date"].shift(-1)
+    rows = select_model_inputs(spark, odd_dir).select("ticker", "date", "target").toPandas().merge(bars, on=["ticker", "date"])
+    years = rows["date"].map(lambda d: d.year)
+    assert report
+    for year in set(years):
+        n_train = int((rows["known"].map(lambda d: d.year) < year).sum())
+        assert (year in report) == (n_train > 0)
+        if n_train:
+            own = rows[years == year]
+            assert (report[year].n_train, report[year].n_test) == (n_train, len(own))
+            assert report[year].up_share == pytest.approx(own["target"].mean())
+            assert 0 <= report[year].accuracy <= 1 and 0 <= report[year].roc_auc <= 1

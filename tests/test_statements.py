@@ -88,3 +88,15 @@ def test_load_keeps_latest_and_checks(lines):
     assert dup == {("Acme & Co", 2, "Acme & Co"), ("Østerby", 2, "Acme & Co")}
     series = st.item_series(loaded).orderBy("period_end").first()
     assert float(series.margin) == pytest.approx(value(15, 1) / value(2, 1))
+
+
+def test_statement_files_keep_quotes_line_breaks_and_line_numbers(spark, tmp_dir):
+    from equity_engine.sources.statement_csv import read_statement_files
+
+    # A made-up file: a quoted number, a line break and quotes inside fields, an empty line and a trailer.
+    with open(f"{tmp_dir}/A%26B+C.csv", "w", newline="") as file:
+        file.write('Report Date,Mar-16,,,,,,,,,\r\n Sales ," 1,234.50 ","a\nb","say ""hi""",,,,,,,\n\n,,,,,,,,,,\n')
+    rows = read_statement_files(spark, tmp_dir).orderBy("line_no").collect()
+    assert [(r.line_no, r.label) for r in rows] == [(1, "Report Date"), (2, " Sales "), (4, "")]
+    assert rows[1].cells == [" 1,234.50 ", "a\nb", 'say "hi"', *[""] * 7]
+    assert st.scan_statements(read_statement_files(spark, tmp_dir)).first().company == "A&B+C"

@@ -65,6 +65,20 @@ def test_daily_merge_equals_ingest_and_reruns_change_nothing(spark, tmp_dir):
     again = merge_quote_deliveries(spark, f"{tmp_dir}/landing", store)
     assert sorted(again.collect()) == first_run
 
+    # A new day and an older one: only their change sets are written.
+    before = {d: os.stat(f"{store}/{d}").st_mtime_ns for d in days}
+    more = (
+        delivery("file:/f/2024-02-03/A_technicals.csv", datetime.datetime(2024, 2, 3, 9), ["10", "11.75"])
+        + delivery("file:/f/2024-01-10/C_technicals.csv", datetime.datetime(2024, 1, 10, 9), ["7"])
+    )
+    spark.createDataFrame(more, QUOTE_LINES).write.mode("append").parquet(f"{tmp_dir}/landing/quote_lines.parquet")
+    grown = merge_quote_deliveries(spark, f"{tmp_dir}/landing", store)
+    assert sorted(grown.select(*BAR_COLUMNS).collect()) == sorted(
+        ingest_bars(spark.createDataFrame(rows + more, QUOTE_LINES)).select(*BAR_COLUMNS).collect()
+    )
+    assert {d: os.stat(f"{store}/{d}").st_mtime_ns for d in days} == before
+    assert len([n for n in os.listdir(store) if n.startswith("batch_id=")]) == 5
+
 
 def test_features_from_csv_files_equal_those_from_the_landing_table(spark, tmp_dir):
     from equity_engine.operators.features import build_features

@@ -53,3 +53,31 @@ def test_max_drawdown_picks_the_earliest_peak_and_trough(spark):
     assert t.max_drawdown == -0.5 and t.bars == 7
     u = got["U"]
     assert (u.peak_date, u.trough_date, u.max_drawdown, u.bars) == (day(1), day(1), 0.0, 2)
+
+
+def test_risk_quantiles_are_within_one_percent_of_their_rank(spark, small_dir):
+    from equity_engine.plans.dashboard import approx_risk_quantiles
+    from equity_engine.plans.features import features_frame
+
+    scores = [r.risk_score for r in features_frame(spark, small_dir).select("risk_score").collect()]
+    found = {r.p: r.risk_score for r in approx_risk_quantiles(spark, small_dir).collect()}
+    assert set(found) == {0.5, 0.9, 0.99}
+    for p, value in found.items():
+        assert value in scores
+        assert sum(s < value for s in scores) <= (p + 0.01) * len(scores)
+        assert sum(s <= value for s in scores) >= (p - 0.01) * len(scores)
+
+
+def test_nightly_refresh_stores_every_table(spark, small_dir, tmp_dir):
+    from equity_engine.plans.features import features_frame
+    from equity_engine.plans.refresh import nightly_refresh
+
+    stored = {r.table: r for r in nightly_refresh(spark, small_dir, f"{tmp_dir}/nightly").collect()}
+    tables = {name: spark.read.parquet(r.path) for name, r in stored.items()}
+    assert all(tables[name].count() == r.rows > 0 for name, r in stored.items() if name != "quarantine")
+    features = features_frame(spark, small_dir)
+    assert tables["features"].exceptAll(features).count() == 0 and stored["features"].rows == features.count()
+    assert tables["predictions"].join(features, ["ticker", "date"], "left_anti").count() == 0
+    metrics = {r.metric: r.value for r in tables["model_report"].collect()}
+    right = tables["predictions"].filter("prediction = target").count()
+    assert abs(metrics["accuracy"] - right / stored["predictions"].rows) < 1e-9

@@ -16,10 +16,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from equity_engine.llm.frames import map_batches, stored
+from equity_engine.llm.frames import map_batches, running_total, stored
 
-#: Turns in a stretch.
-STRETCH = 256
+#: Turns in a stretch, and what names one in a conversation: a range of turn numbers and a place in it.
+STRETCH, PART = 256, "struct<range:long,stretch:long>"
 #: A speaker marker at the start of a text: `User:`, `**Assistant**:`, `[system]`, `<|user|>`, `### Human:`.
 MARKER = r"(?i)^\s*(?:#+\s*|<\|?|\[|\*\*)?(system|user|human|customer|assistant|bot|ai|agent|q|a)(?:\|?>|\]|\*\*:?|\s*:)\s*"
 
@@ -107,9 +107,14 @@ def assign_roles(turns: DataFrame, model: Model | None) -> DataFrame:
     rows = turns.select("conv_id", "turn", "text", F.xxhash64("text").alias("digest")).distinct()
     if model is None:
         return rows.select("conv_id", "turn", F.lit("").alias("role"), F.lit("").alias("rendered")).limit(0)
-    part = F.coalesce(F.floor(F.col("turn") / STRETCH), F.lit(1 << 40)).alias("part")
-    place = F.struct(F.col("turn").isNull(), "turn", "digest", observed(F.col("text")).alias("sees"))
-    parts = stored(rows.groupBy("conv_id", part).agg(F.sort_array(F.collect_list(place)).alias("turns")), "conversation-parts")
+    span = F.coalesce(F.floor(F.col("turn") / STRETCH), F.lit(1 << 40)).alias("range")
+    seen = rows.select("conv_id", "turn", "digest", observed(F.col("text")).alias("sees"), F.lit(1).alias("one"), span)
+    # Many rows can share a turn number or have none, so rows are counted within a range of numbers, in slices of their digests.
+    slices = F.pmod(F.coalesce("turn", F.lit(0)), F.lit(STRETCH)) * 4096 + F.shiftright("digest", 52) + 2048
+    seen = running_total(seen, "one", ["conv_id", "range"], slices, ["turn", "digest"], "before")
+    part = F.struct("range", F.floor(F.col("before") / STRETCH).alias("stretch")).alias("part")
+    place = F.struct("turn", "digest", "sees")
+    parts = stored(seen.groupBy("conv_id", part).agg(F.sort_array(F.collect_list(place)).alias("turns")), "conversation-parts")
     first = parts.groupBy(F.col("conv_id").alias("c")).agg(F.min("part").alias("first"))
     parts = parts.join(first, F.col("conv_id").eqNullSafe(F.col("c"))).drop("c")
     shared = turns.sparkSession.sparkContext.broadcast(model)  # a few numbers for each role
@@ -121,7 +126,7 @@ def assign_roles(turns: DataFrame, model: Model | None) -> DataFrame:
             out.append(crossing(model, [t["sees"] for t in own], part == first).ravel().tolist())
         return pa.RecordBatch.from_arrays([batch.column("conv_id"), batch.column("part"), pa.array(out, pa.list_(pa.float64()))], ["conv_id", "part", "scores"])
 
-    scores = map_batches(parts, lambda: cross, "conv_id long, part long, scores array<double>")
+    scores = map_batches(parts, lambda: cross, f"conv_id long, part {PART}, scores array<double>")
     scores = scores.groupBy("conv_id").agg(F.sort_array(F.collect_list(F.struct("part", "scores"))).alias("parts"))
 
     def join_up(batch: pa.RecordBatch) -> pa.RecordBatch:
@@ -137,10 +142,10 @@ def assign_roles(turns: DataFrame, model: Model | None) -> DataFrame:
                 before = int(back[i][last])
                 out.append((conv_id, own[i]["part"], before if i else -1, last))
                 last = before
-        types = [pa.int64(), pa.int64(), pa.int32(), pa.int32()]
+        types = [pa.int64(), pa.struct({"range": pa.int64(), "stretch": pa.int64()}), pa.int32(), pa.int32()]
         return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), types)], ["c", "p", "before", "last"])
 
-    ends = map_batches(scores, lambda: join_up, "c long, p long, before int, last int")
+    ends = map_batches(scores, lambda: join_up, f"c long, p {PART}, before int, last int")
     known = parts.join(ends, F.col("conv_id").eqNullSafe(F.col("c")) & (F.col("part") == F.col("p")))
 
     def decode(batch: pa.RecordBatch) -> pa.RecordBatch:

@@ -91,3 +91,21 @@ def test_speaker_markers_and_odd_turns(spark):
     assert [found[1, i].role for i in range(3)] == ["user", "assistant", "user"] and len(found) == 5
     assert found[2, 0].rendered == "<|assistant|>\nso<|end|>"
     assert transcripts.assign_roles(turns, None).count() == 0
+
+
+def test_turns_that_share_a_number_or_have_none_are_cut_too(spark, monkeypatch):
+    # Made-up chat turns: one conversation without numbers, and one without an id whose turns are all the first.
+    rows = [(1, None, None, f"User: {i}?") for i in range(150)] + [(None, 0, None, f"Assistant: {i}") for i in range(150)]
+    labelled = [(2, 0, "user", "User: hi?"), (2, 1, "assistant", "Assistant: yes")]
+    turns = spark.createDataFrame(rows + labelled, "conv_id long, turn int, role string, text string")
+    model, longest = transcripts.train(turns), []
+    whole = set(transcripts.assign_roles(turns, model).collect())
+
+    def keep(df, name):
+        longest.append(df.agg(F.max(F.size("turns"))).first()[0])
+        return df
+
+    monkeypatch.setattr(transcripts, "STRETCH", 8)
+    monkeypatch.setattr(transcripts, "stored", keep)
+    assert set(transcripts.assign_roles(turns, model).collect()) == whole and len(whole) == 302
+    assert longest == [8]

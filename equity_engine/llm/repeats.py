@@ -5,7 +5,9 @@ prefix of that length, without sorting all suffixes. Each substring has one anch
 the least hashed short string in it, which depends on its bytes alone; so equal
 substrings have equal anchors at equal distance. Anchors are a sparse sample of all
 places. Those that occur once are ruled out, and the suffixes near the others are
-put in buckets by anchor and compared one bucket at a time.
+put in buckets by anchor and compared one bucket at a time. An anchor with many
+places, such as a common footer, would outgrow a bucket: the substrings around it
+are counted by their hashes instead, over all tasks.
 """
 
 from __future__ import annotations
@@ -18,8 +20,8 @@ from pyspark.sql import functions as F
 from equity_engine.llm.frames import column_bytes, map_batches, stored
 from equity_engine.llm.words import POWERS, mixed, text_buffer
 
-#: Bytes of an anchor; bytes worked on at a time; contexts in a bucket, about.
-ANCHOR, CHUNK, BUCKET = 64, 1 << 19, 10_000
+#: Bytes of an anchor; bytes worked on at a time; contexts in a bucket, about; most places of an anchor that is compared in one.
+ANCHOR, CHUNK, BUCKET, CROWD = 64, 1 << 19, 10_000, 1_000
 
 
 def rolling(data: np.ndarray, size: int) -> np.ndarray:
@@ -73,8 +75,36 @@ def repeated_starts(contexts: list[bytes], copies: list[int], length: int) -> li
     return out
 
 
+def _crowded_runs(kinds: DataFrame, length: int) -> DataFrame:
+    """a, d, low, high: the runs of repeated starts in each context, from a count of every substring's hash."""
+
+    def cut(batch: pa.RecordBatch) -> pa.RecordBatch:
+        hashes = [rolling(np.frombuffer(c, np.uint8), length).view(np.int64) for c in column_bytes(batch, "context")]
+        sizes = [len(h) for h in hashes]
+        own = pa.array(np.repeat(np.arange(len(sizes)), sizes))
+        places = pa.array(np.concatenate([np.arange(n) for n in sizes]))
+        columns = [batch.column(c).take(own) for c in ("anchor", "digest", "copies")]
+        return pa.RecordBatch.from_arrays([*columns, places, pa.array(np.concatenate(hashes))], ["a", "d", "copies", "place", "hash"])
+
+    starts = map_batches(kinds, lambda: cut, "a long, d long, copies long, place long, hash long")
+    often = starts.groupBy(F.col("hash").alias("same")).agg(F.sum("copies").alias("n")).filter("n > 1").select("same")
+    found = starts.join(often, F.col("hash") == F.col("same")).groupBy("a", "d").agg(F.sort_array(F.collect_list("place")).alias("places"))
+
+    def join_up(batch: pa.RecordBatch) -> pa.RecordBatch:
+        own, low, high = [], [], []
+        for i, places in enumerate(batch.column("places").to_pylist()):
+            for run in np.split(np.array(places), np.flatnonzero(np.diff(places) > 1) + 1):
+                own.append(i)
+                low.append(int(run[0]))
+                high.append(int(run[-1]) + 1)
+        columns = [batch.column(c).take(pa.array(own, pa.int64())) for c in ("a", "d")]
+        return pa.RecordBatch.from_arrays([*columns, pa.array(low, pa.int64()), pa.array(high, pa.int64())], ["a", "d", "low", "high"])
+
+    return map_batches(found, lambda: join_up, "a long, d long, low long, high long")
+
+
 def _contexts(docs: DataFrame, length: int) -> DataFrame:
-    """anchor, doc_id, start, context: the bytes around every anchor that occurs more than once."""
+    """anchor, crowded, doc_id, start, context: the bytes around every anchor that occurs more than once."""
 
     def find(batch: pa.RecordBatch) -> pa.RecordBatch:
         data, at = text_buffer(batch.column("text"))
@@ -83,20 +113,20 @@ def _contexts(docs: DataFrame, length: int) -> DataFrame:
         return pa.RecordBatch.from_arrays(arrays, ["anchor", "doc_id", "first", "last"])
 
     found = stored(map_batches(docs, lambda: find, "anchor long, doc_id long, first long, last long"), "anchors")
-    common = found.groupBy(F.col("anchor").alias("key")).count().filter("count > 1").select("key")
+    common = found.groupBy(F.col("anchor").alias("key")).count().filter("count > 1").select("key", (F.col("count") > CROWD).alias("crowded"))
     near = found.join(common, F.col("anchor") == F.col("key")).groupBy(F.col("doc_id").alias("of"))
-    near = near.agg(F.collect_list(F.struct("anchor", "first", "last")).alias("spans"))  # no more than a text's length
+    near = near.agg(F.collect_list(F.struct("anchor", "crowded", "first", "last")).alias("spans"))  # no more than a text's length
 
     def cut(batch: pa.RecordBatch) -> pa.RecordBatch:
         out: list[tuple] = []
         for doc_id, text, spans in zip(batch.column("doc_id").to_pylist(), column_bytes(batch, "text"), batch.column("spans").to_pylist()):
             spans.sort(key=lambda s: s["first"])
-            out += [(s["anchor"], doc_id, s["first"], text[s["first"] : s["last"] + length]) for s in spans]
-        types = [pa.int64(), pa.int64(), pa.int64(), pa.binary()]
-        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), types)], ["anchor", "doc_id", "start", "context"])
+            out += [(s["anchor"], s["crowded"], doc_id, s["first"], text[s["first"] : s["last"] + length]) for s in spans]
+        types = [pa.int64(), pa.bool_(), pa.int64(), pa.int64(), pa.binary()]
+        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), types)], ["anchor", "crowded", "doc_id", "start", "context"])
 
     rows = docs.join(near, F.col("doc_id") == F.col("of")).select("doc_id", "text", "spans")
-    return map_batches(rows, lambda: cut, "anchor long, doc_id long, start long, context binary")
+    return map_batches(rows, lambda: cut, "anchor long, crowded boolean, doc_id long, start long, context binary")
 
 
 def remove_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
@@ -109,7 +139,7 @@ def remove_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
     """
     texts = docs.select(F.col("doc_id").cast("long"), "text")
     found = stored(_contexts(texts, length).withColumn("digest", F.xxhash64("context")), "contexts")
-    kinds = found.groupBy("anchor", "digest").agg(F.first("context").alias("context"), F.count("*").alias("copies"))
+    kinds = found.groupBy("anchor", "crowded", "digest").agg(F.first("context").alias("context"), F.count("*").alias("copies"))
     buckets = found.count() // BUCKET + 1
 
     def compare(table: pa.Table) -> pa.Table:
@@ -119,8 +149,9 @@ def remove_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
         first, last = (pa.array([r[k] for some in runs for r in some], pa.int64()) for k in (0, 1))
         return pa.table({"a": table.column("anchor").take(pa.array(own, pa.int64())), "d": table.column("digest").take(pa.array(own, pa.int64())), "low": first, "high": last})
 
-    bucketed = kinds.withColumn("bucket", F.pmod(F.xxhash64("anchor"), F.lit(buckets)))
+    bucketed = kinds.filter("not crowded").drop("crowded").withColumn("bucket", F.pmod(F.xxhash64("anchor"), F.lit(buckets)))
     runs = bucketed.groupBy("bucket").applyInArrow(compare, "a long, d long, low long, high long")
+    runs = runs.union(_crowded_runs(kinds.filter("crowded"), length))
     spans = found.select("anchor", "digest", "doc_id", "start").join(runs, (F.col("anchor") == F.col("a")) & (F.col("digest") == F.col("d")))
     spans = spans.groupBy(F.col("doc_id").alias("of")).agg(
         F.collect_list(F.struct((F.col("start") + F.col("low")).alias("a"), (F.col("start") + F.col("high") + length - 1).alias("b"))).alias("spans")

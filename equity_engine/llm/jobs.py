@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from equity_engine.llm import bpe, language, packing, passages, repair, repeats, simhash, syncmers, topk, transcripts
+from equity_engine.llm import bpe, language, merkle, packing, passages, repair, repeats, simhash, syncmers, topk, transcripts
 from equity_engine.llm.frames import documents
 from equity_engine.llm.tokens import tokenizer_file
 from equity_engine.session import run_dir
@@ -80,3 +80,12 @@ def rendered_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every turn of every conversation with the role that its wording and place suggest, in one format."""
     turns = spark.read.parquet(f"{data_dir}/conversations.parquet")
     return transcripts.assign_roles(turns, transcripts.train(turns))
+
+
+def dataset_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's proof in a Merkle tree of the corpus, checked against copies of which half lost their line breaks."""
+    tampered = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 2 == 0
+    columns = ["doc_id", "source", "lang", "n_chars"]
+    received = F.when(tampered, merkle.digest_of(*columns, F.replace("text", F.lit("\n"), F.lit(""))))
+    found = merkle.manifest(documents(spark, data_dir), merkle.digest_of(*columns, "text"), "doc_id", "source", received)
+    return found.select("doc_id", "leaf", "subroot", "root", F.sha2("proof", 256).alias("proof_sha256"), "folded_root", "verified")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from equity_engine.llm import bpe, language, merkle, packing, passages, repair, repeats, simhash, syncmers, topk, transcripts
+from equity_engine.llm import bpe, language, lexical, merkle, packing, passages, repair, repeats, simhash, syncmers, topk, transcripts
 from equity_engine.llm.frames import documents
 from equity_engine.llm.tokens import tokenizer_file
 from equity_engine.session import run_dir
@@ -89,3 +89,8 @@ def dataset_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     received = F.when(tampered, merkle.digest_of(*columns, F.replace("text", F.lit("\n"), F.lit(""))))
     found = merkle.manifest(documents(spark, data_dir), merkle.digest_of(*columns, "text"), "doc_id", "source", received)
     return found.select("doc_id", "leaf", "subroot", "root", F.sha2("proof", 256).alias("proof_sha256"), "folded_root", "verified")
+
+
+def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty documents that rank highest for the words of each benchmark item."""
+    return lexical.ranked(documents(spark, data_dir), spark.read.parquet(f"{data_dir}/benchmark.parquet"), "item_id", k=20)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from equity_engine.llm import bpe, language, lexical, merkle, packing, passages, repair, repeats, simhash, syncmers, topk, transcripts
+from equity_engine.llm import bpe, language, lexical, merkle, packing, passages, repair, repeats, simhash, syncmers, topk, toxicity, transcripts
 from equity_engine.llm.frames import documents
 from equity_engine.llm.tokens import tokenizer_file
 from equity_engine.session import run_dir
@@ -94,3 +94,13 @@ def dataset_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
 def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty documents that rank highest for the words of each benchmark item."""
     return lexical.ranked(documents(spark, data_dir), spark.read.parquet(f"{data_dir}/benchmark.parquet"), "item_id", k=20)
+
+
+def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely every text is toxic, learned from the labels of four fifths of the documents; the rest are held out."""
+    docs = documents(spark, data_dir)
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    labels = spark.read.parquet(f"{data_dir}/labels.parquet").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    model = toxicity.train(docs.filter(~held_out).join(labels, "doc_id").select("text", "toxic"))
+    found = toxicity.score(docs, model)
+    return found.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))

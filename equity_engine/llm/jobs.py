@@ -100,7 +100,6 @@ def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely every text is toxic, learned from the labels of four fifths of the documents; the rest are held out."""
     docs = documents(spark, data_dir)
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
-    labels = spark.read.parquet(f"{data_dir}/labels.parquet").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    model = toxicity.train(docs.filter(~held_out).join(labels, "doc_id").select("text", "toxic"))
-    found = toxicity.score(docs, model)
+    labels = spark.read.parquet(f"{data_dir}/labels.parquet").filter(~held_out)
+    found = toxicity.score(docs, toxicity.train(docs, labels))
     return found.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))

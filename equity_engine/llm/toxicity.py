@@ -44,6 +44,7 @@ _LETTER = np.zeros(256, bool)
 _LETTER[[*range(65, 91), *range(97, 123), *range(128, 256)]] = True
 _SIGN = np.zeros(256, bool)
 _SIGN[[*b"0123456789@$"]] = True
+_MARK = ~_LETTER & ~_SIGN & (np.arange(256) > 32) & (np.arange(256) < 127)
 #: The letters that digits and signs stand for.
 _PLAIN = _FOLDED.copy()
 _PLAIN[[*b"013457@$"]] = [*b"oieastas"]
@@ -119,7 +120,9 @@ def features(docs: DataFrame, lexicon: dict[int, float], *keep: str) -> DataFram
 
     def measure(data: np.ndarray, at: np.ndarray) -> np.ndarray:
         def total(flags: np.ndarray, first: np.ndarray) -> np.ndarray:
-            return np.diff(np.concatenate([[0.0], np.cumsum(flags, dtype=float)])[first])
+            sums = np.zeros(len(flags) + 1, np.int32 if flags.dtype == bool else float)
+            np.cumsum(flags, out=sums[1:])
+            return np.diff(sums[first])
 
         word, first, disguised = plain_words(data, at)
         place = np.searchsorted(insults, word)
@@ -135,11 +138,11 @@ def features(docs: DataFrame, lexicon: dict[int, float], *keep: str) -> DataFram
         kinds = np.unique(np.stack([text[insult], place[insult]]), axis=1)[0]
         words, size = np.maximum(np.diff(first), 1), np.maximum(np.diff(at), 1)
         insulted = total(insult, first)
-        upper, mark = (data > 64) & (data < 91), (data > 32) & (data < 127) & ~_LETTER[data] & ~_SIGN[data]
+        upper, mark, letter = (data > 64) & (data < 91), _MARK[data], _LETTER[data]
         columns = [
             np.log1p(np.diff(first)), np.log1p(insulted), insulted / words, total(weights[place] * insult, first) / np.maximum(insulted, 1),
             np.bincount(kinds, minlength=len(at) - 1), np.log1p(total(near, first)), total(you, first) / words,
-            total(upper, at) / np.maximum(total(_LETTER[data], at), 1), total(mark, at) / size, total((data == 33) | (data == 63), at) / words,
+            total(upper, at) / np.maximum(total(letter, at), 1), total(mark, at) / size, total((data == 33) | (data == 63), at) / words,
             total(disguised, first) / words, np.log1p(total(disguised & insult, first)),
         ]
         return np.stack(columns)
@@ -169,22 +172,25 @@ def _raw(rows: DataFrame, trees: GBTClassificationModel) -> DataFrame:
     return found.withColumn("raw", F.round(vector_to_array("probability")[1], 4))
 
 
-def train(labelled: DataFrame, train_texts: int = TRAIN_TEXTS) -> Model:
-    """Learn from `labelled`: text, and toxic as 0 or 1. Rows where either is null are left out.
+def train(docs: DataFrame, labels: DataFrame, train_texts: int = TRAIN_TEXTS) -> Model:
+    """Learn from the texts of `docs` (doc_id, text) that `labels` (doc_id, toxic) mark 0 or 1; 1 wins if both.
 
-    The lexicon comes from all rows. About `train_texts` of them, chosen by a hash of the text, fit
-    the trees and, a quarter, the calibration, so copies of a text are on one side. Without toxic or
-    without other texts, every text scores 1 or 0.
+    At most about `train_texts` labels, chosen by a hash of doc_id, are used, so they can be sent to
+    where the texts are. Three quarters of the texts fit the trees and one the calibration, copies
+    of a text being on one side. Null texts and labels are left out. Without toxic or without
+    other texts, every text scores 1 or 0.
     """
-    labelled = labelled.select("text", F.col("toxic").cast("int")).filter("text is not null and toxic in (0, 1)")
-    sizes = {r["toxic"]: r["count"] for r in labelled.groupBy("toxic").count().collect()}
-    if len(sizes) < 2:
-        return Model({}, constant=float(sum(sizes)))
+    labels = labels.filter("doc_id is not null and toxic in (0, 1)").groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
+    share = min(1.0, train_texts / max(labels.count(), 1))
+    chosen = F.broadcast(labels.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < share * (1 << 20)))
+    labelled = docs.select("doc_id", "text").filter("text is not null").join(chosen, "doc_id").select("text", "toxic")
+    kinds = [r["toxic"] for r in labelled.select("toxic").distinct().collect()]
+    if len(kinds) < 2:
+        return Model({}, constant=float(sum(kinds)))
     lexicon = learn_lexicon(labelled)
-    part = F.pmod(F.xxhash64("text"), F.lit(1 << 20))
-    chosen = labelled.withColumn("part", part).filter(F.col("part") < min(1.0, train_texts / sum(sizes.values())) * (1 << 20))
-    rows = stored(features(chosen, lexicon, "toxic", "part"), "toxicity-rows")
-    fit, check = rows.filter("part % 4 > 0"), rows.filter("part % 4 = 0")
+    parted = labelled.withColumn("part", F.pmod(F.xxhash64("text"), F.lit(4)))
+    rows = stored(features(parted, lexicon, "toxic", "part"), "toxicity-rows")
+    fit, check = rows.filter("part > 0"), rows.filter("part = 0")
     if fit.agg(F.count_distinct("toxic")).first()[0] < 2 or check.agg(F.count_distinct("toxic")).first()[0] < 2:
         fit = check = rows  # too few to part
     assembled = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(fit)

@@ -27,7 +27,8 @@ def rows():
 
 @pytest.fixture(scope="module")
 def model(spark, rows):
-    return toxicity.train(spark.createDataFrame([r for r in rows if r[0] % 5], "doc_id long, text string, toxic int"))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    return toxicity.train(docs, docs.filter("doc_id % 5 > 0").select("doc_id", "toxic"))
 
 
 def scores(spark, model, texts: dict) -> dict:
@@ -69,8 +70,9 @@ def test_features_equal_a_plain_count(spark):
 
 
 def test_nothing_to_learn_from(spark):
-    schema = "text string, toxic int"
-    for labels, expected in (([], 0.0), ([("a", 0), ("b", None), (None, 1)], 0.0), ([("a", 1)], 1.0)):
-        assert scores(spark, toxicity.train(spark.createDataFrame(labels, schema)), {1: "a b", 2: None}) == {1: expected, 2: expected}
+    docs = spark.createDataFrame([(1, "a"), (2, "b"), (3, None)], "doc_id long, text string")
+    for labels, expected in (([], 0.0), ([(1, 0), (2, None), (3, 1), (None, 1)], 0.0), ([(1, 1), (1, 0)], 1.0)):
+        model = toxicity.train(docs, spark.createDataFrame(labels, "doc_id long, toxic int"))
+        assert scores(spark, model, {1: "a b", 2: None}) == {1: expected, 2: expected}
     none = spark.createDataFrame([], "doc_id long, text string")
     assert toxicity.score(none, toxicity.Model({})).collect() == []

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
@@ -23,6 +24,12 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def free_shuffles(spark: SparkSession) -> None:
+    """Let Spark delete the shuffle files of finished steps now; it does so when the driver collects its garbage."""
+    gc.collect()
+    spark.sparkContext._jvm.System.gc()
+
+
 def column_bytes(batch: pa.RecordBatch, name: str) -> list[bytes]:
     """A text or binary column as bytes; null counts as empty."""
     return [x or b"" for x in batch.column(name).cast(pa.large_binary()).to_pylist()]

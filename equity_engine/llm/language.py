@@ -148,8 +148,8 @@ def predict(docs: DataFrame, model: Model | None) -> DataFrame:
     """doc_id, lang_pred, score for every whole text.
 
     The score is the language's share of probability if all are equally likely. A
-    text that is null or has no letter is `und` with score 0, and so is every text
-    if there was nothing to learn from.
+    text that is null or has no letter is `und` with score 0. If there was nothing to
+    learn from, every other text has no language (null) and score 0.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)  # at most MOST_GRAMS contexts
 
@@ -159,18 +159,17 @@ def predict(docs: DataFrame, model: Model | None) -> DataFrame:
         def work(batch: pa.RecordBatch) -> pa.RecordBatch:
             texts, langs, scores = batch.column("text"), [], []
             whole, starts = text_buffer(texts)
-            for a, b in groups(np.diff(starts)) if model else ():
+            for a, b in groups(np.diff(starts)):
                 data, at = letters_only(whole[starts[a] : starts[b]], starts[a : b + 1] - starts[a])
-                bits = model.lengths(data, at)
                 ascii_letters = np.concatenate([[0], np.cumsum((data > 96) & (data < 123))])[at]
-                best = bits.argmin(axis=1)
-                share = 1 / np.exp2(np.maximum(bits.min(axis=1, keepdims=True) - bits, -1000)).sum(axis=1)
-                for i in range(b - a):
-                    known = ascii_letters[i + 1] > ascii_letters[i] or any(map(str.isalpha, texts[a + i].as_py() or ""))
-                    langs.append(model.langs[best[i]] if known else UNKNOWN)
-                    scores.append(float(share[i]) if known else 0.0)
-            if not model:
-                langs, scores = [UNKNOWN] * batch.num_rows, [0.0] * batch.num_rows
+                known = [ascii_letters[i + 1] > ascii_letters[i] or any(map(str.isalpha, texts[a + i].as_py() or "")) for i in range(b - a)]
+                best, share = [None] * (b - a), np.zeros(b - a)
+                if model:
+                    bits = model.lengths(data, at)
+                    best = [model.langs[i] for i in bits.argmin(axis=1)]
+                    share = 1 / np.exp2(np.maximum(bits.min(axis=1, keepdims=True) - bits, -1000)).sum(axis=1)
+                langs += [lang if letters else UNKNOWN for lang, letters in zip(best, known)]
+                scores += np.where(known, share, 0.0).tolist()
             return pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(langs, pa.string()), pa.array(scores, pa.float64())], ["doc_id", "lang_pred", "score"])
 
         return work

@@ -132,6 +132,22 @@ def ticker_drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
     return m.max_drawdown(landing_bars(spark, data_dir))
 
 
+def _saved_selection(spark: SparkSession, features_path: str, tickers: Sequence[str] | None) -> DataFrame:
+    """The saved feature rows of the selected tickers; none if the table is missing."""
+    features = read_table(spark, features_path, FEATURES, missing="empty")
+    if tickers is None:
+        return features.join(d.default_tickers(features).select("ticker"), "ticker", "left_semi")
+    return d.filter_tickers(features, tickers)
+
+
+def overview_from_saved_table(spark: SparkSession, features_path: str, tickers: Sequence[str] | None = None) -> DataFrame:
+    """The overview figures of the selected tickers, from the saved feature table alone.
+
+    Tickers are chosen as in `dashboard_from_saved_tables`, so both show the same rows.
+    """
+    return d.dashboard_overview(_saved_selection(spark, features_path, tickers), [])
+
+
 def dashboard_from_saved_tables(
     spark: SparkSession, features_path: str, predictions_path: str, tickers: Sequence[str] | None = None
 ) -> DataFrame:
@@ -140,11 +156,7 @@ def dashboard_from_saved_tables(
     No choice means the first five tickers; an empty list selects every row. A
     missing feature table gives no rows, a missing prediction table no forecasts.
     """
-    features = read_table(spark, features_path, FEATURES, missing="empty")
-    if tickers is None:
-        chosen = features.join(d.default_tickers(features).select("ticker"), "ticker", "left_semi")
-    else:
-        chosen = d.filter_tickers(features, tickers)
+    chosen = _saved_selection(spark, features_path, tickers)
     saved = read_table(spark, predictions_path, PREDICTIONS, missing="empty").select(
         "ticker", "date", F.col("prediction").cast("int"), "probability"
     )

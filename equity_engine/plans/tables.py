@@ -36,15 +36,17 @@ def merge_quote_deliveries(spark: SparkSession, data_dir: str, store: str | None
 
     A day's batch is every file whose `file_modified` falls on that day, and its
     batch id is the day as yyyyMMdd. The store remembers which files and how many
-    lines each day had, so a later run reads only paths and times of the days merged
-    before. The change sets of all new days come out of one aggregation on
+    lines each day had when it was merged last, so a later run reads only paths and
+    times of the days that are still the same, and merges any other day anew. The change sets of all new days come out of one aggregation on
     `(day, ticker, date)`. The merge rule is associative, so the table equals merging
     the days one by one in any order. A store that grows is compacted after each run.
     """
     store = store or run_dir(spark, "bars-store")
     lines = read_quote_lines(spark, data_dir)
     day = F.coalesce(F.date_format(F.to_date("file_modified"), "yyyyMMdd").cast("bigint"), F.lit(0))
-    merged_before = read_table(spark, f"{store}/merged_days", MERGED_DAYS, missing="empty")
+    merged_days = read_table(spark, f"{store}/merged_days", MERGED_DAYS, missing="empty")
+    run = F.coalesce("run", F.lit(0))
+    merged_before = merged_days.groupBy("batch_id").agg(F.max_by("stamp", run).alias("stamp"))
     present = lines.groupBy(day.alias("batch_id")).agg(
         F.sum(F.xxhash64("file_path", "file_modified").cast("decimal(38,0)")).cast("string").alias("stamp")
     )
@@ -59,7 +61,9 @@ def merge_quote_deliveries(spark: SparkSession, data_dir: str, store: str | None
         changes = bar_store.batch_changes(typed_lines(new_lines).withColumn("batch_id", day), by=("batch_id",))
         grows = bool(bar_store.committed_batches(spark, store))
         bar_store.write_many_batches(changes, store)
-        spark.createDataFrame(new_days, MERGED_DAYS).coalesce(1).write.mode("append").parquet(f"{store}/merged_days")
+        this_run = (merged_days.agg(F.max(run)).first()[0] or 0) + 1
+        merged = [(row["batch_id"], row["stamp"], this_run) for row in new_days]
+        spark.createDataFrame(merged, MERGED_DAYS).coalesce(1).write.mode("append").parquet(f"{store}/merged_days")
         if grows:
             bar_store.compact(spark, store)
     return bar_store.read_bars(spark, store).select(*MERGED_COLUMNS)

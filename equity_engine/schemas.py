@@ -137,4 +137,6 @@ WALK_FORWARD = T.StructType(
 )
 
 # What the bar store has merged: each arrival day and a hash of the files and lines it had.
-MERGED_DAYS = T.StructType([T.StructField("batch_id", T.LongType()), T.StructField("stamp", T.StringType())])
+MERGED_DAYS = T.StructType(
+    [T.StructField("batch_id", T.LongType()), T.StructField("stamp", T.StringType()), T.StructField("run", T.LongType())]
+)

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from equity_engine.functions import file_name_from_path
+from equity_engine.functions import file_name_from_path, strip_ws
 from equity_engine.schemas import PRICE_CSV, PRICE_FIELDS
 
 
@@ -39,28 +39,45 @@ def with_source_file(scanned: DataFrame) -> DataFrame:
 CSV_HEADERS = dict(zip(PRICE_FIELDS, ["Close", "High", "Low", "Open", "Volume", "20_SMA", "50_SMA", "200_SMA"]))
 
 
+#: The header names of the column with the bar date, the first one present counting.
+DATE_HEADERS = ["Date", "Price"]
+
+#: One field of a CSV line with the comma before it: quoted, with quotes doubled inside, or plain.
+_FIELD = r'(?:^|,)(?:"[^"]*+(?:""[^"]*+)*+"|[^,]*+)'
+
+
+def csv_cells(line: str) -> Column:
+    """The fields of a CSV line, however many it has; an empty one is null."""
+    quoted = F.transform(
+        F.regexp_extract_all(line, F.lit(_FIELD), F.lit(0)),
+        lambda cell: F.replace(F.regexp_replace(cell, r'^,?"?|"$', ""), F.lit('""'), F.lit('"')),
+    )
+    cells = F.when(F.col(line).contains('"'), quoted).otherwise(F.split(line, ","))
+    return F.transform(cells, lambda cell: F.nullif(cell, F.lit("")))
+
+
 def read_price_files(spark: SparkSession, root: str) -> DataFrame:
     """Every price CSV below `root` in the layout of the landing table `quote_lines`.
 
     A line's number is its place in its file, and its values belong to the columns
-    that the file's own header names. Path and time come from the file itself.
+    that the file's own header names, in any order and beside any others. Path and time
+    come from the file itself; a percent-encoded name counts as the name it stands for.
     """
     reader = spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", "*.csv")
+    path = F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B"))
     files = reader.text(root, wholetext=True).select(
-        F.col("_metadata.file_path").alias("file_path"),
+        F.coalesce(F.try_url_decode(path), "_metadata.file_path").alias("file_path"),
         F.col("_metadata.file_modification_time").alias("file_modified"),
-        F.split("value", "\r?\n").alias("all_lines"),
+        F.split(F.ltrim("value", F.lit("\ufeff")), "\r?\n").alias("all_lines"),
     )
-    lines = files.select(
-        "file_path", "file_modified", F.element_at("all_lines", 1).alias("header"), F.posexplode("all_lines").alias("at", "line")
-    ).filter((F.col("at") > 0) & (F.col("line") != ""))
-    all_text = ", ".join(f"c{i} string" for i in range(len(CSV_HEADERS) + 1))
-    cells = F.from_csv("line", all_text, {"mode": "PERMISSIVE"})
-    lines = lines.withColumn("cells", F.array(*[cells[f"c{i}"] for i in range(len(CSV_HEADERS) + 1)]))
-    names = F.split("header", ",")
-    fields = [F.try_element_at("cells", F.array_position(names, name).cast("int")) for name in CSV_HEADERS.values()]
-    there = [F.when(F.array_contains(names, name), field) for name, field in zip(CSV_HEADERS.values(), fields)]
+    files = files.withColumn("header", F.element_at("all_lines", 1))
+    names = F.transform(csv_cells("header"), strip_ws)
+    place = {name: F.nullif(F.array_position(names, name), F.lit(0)).cast("int") for name in [*DATE_HEADERS, *CSV_HEADERS.values()]}
+    dated = F.coalesce(*[place[name] for name in DATE_HEADERS], F.lit(1)).alias("at_price")
+    places = [place[name].alias(f"at_{field}") for field, name in CSV_HEADERS.items()]
+    lines = files.select("file_path", "file_modified", "header", dated, *places, F.posexplode("all_lines").alias("at", "line"))
+    lines = lines.filter((F.col("at") > 0) & (F.col("line") != "")).withColumn("cells", csv_cells("line"))
     return lines.select(
         "file_path", "file_modified", (F.col("at") + 1).cast("int").alias("line_no"), "header",
-        F.element_at("cells", 1).alias("price"), *[value.alias(field) for field, value in zip(CSV_HEADERS, there)],
+        *[F.try_element_at("cells", F.col(f"at_{field}")).alias(field) for field in ["price", *CSV_HEADERS]],
     )

@@ -98,8 +98,39 @@ def test_features_from_csv_files_equal_those_from_the_landing_table(spark, tmp_d
     assert [(r.ticker, r.date.day, r.close, r.target) for r in got] == [("AB&C", 1, 10.0, 1), ("AB&C", 2, 11.0, 0), ("D", 1, 1.0, 1)]
 
 
+def test_a_day_that_returns_to_earlier_lines_is_merged_again(spark, tmp_dir):
+    from equity_engine.plans.tables import merge_quote_deliveries
+    from equity_engine.schemas import QUOTE_LINES
+
+    # Made-up lines: one day is delivered with ticker A, then with A and B, then with A again.
+    day, header = datetime.datetime(2024, 2, 1, 9), "Price,Close,High,Low,Open,Volume,20_SMA,50_SMA"
+    lines = {t: (f"file:/f/{t}_technicals.csv", day, 2, header, "2024-01-01", "10", "20", "1", "10", "5", None, None, None) for t in "AB"}
+    for sent in ("A", "AB", "A", "AB"):
+        write_table(spark.createDataFrame([lines[t] for t in sent], QUOTE_LINES), f"{tmp_dir}/landing/quote_lines.parquet")
+        merged = merge_quote_deliveries(spark, f"{tmp_dir}/landing", f"{tmp_dir}/store")
+        assert sorted(r.ticker for r in merged.collect()) == list(sent)
+
+
+def test_price_files_are_read_by_their_headers(spark, tmp_dir):
+    from equity_engine.sources.price_csv import read_price_files
+
+    plain = "Price,Close,High,Low,Open,Volume,20_SMA,50_SMA,200_SMA\n2024-01-01,10,11,9,8,5,,2,3\n"
+    # An encoded name; the date last, a column the jobs don't know, and quoted fields.
+    other = 'Close,"Note, free",200_SMA,High,Low,Open,Volume,50_SMA,20_SMA,Date\r\n10,"a ""b"", c",3,11,9,8,"5",2,,2024-01-01\r\n'
+    for name, text in (("AB&CD+E", plain), ("AB%26CD%2BE", other)):
+        os.makedirs(f"{tmp_dir}/{name}")
+        with open(f"{tmp_dir}/{name}/{name}_technicals.csv", "w", newline="") as file:
+            file.write(text)
+    rows = read_price_files(spark, tmp_dir).collect()
+    assert len(rows) == 2 and rows[0][4:] == rows[1][4:] == ("2024-01-01", "10", "11", "9", "8", "5", None, "2", "3")
+
+    from equity_engine.functions import ticker_from_path
+
+    assert {r[0] for r in read_price_files(spark, tmp_dir).select(ticker_from_path("file_path")).collect()} == {"AB&CD+E"}
+
+
 def test_dashboard_from_saved_tables(spark, tmp_dir):
-    from equity_engine.plans.dashboard import dashboard_from_saved_tables
+    from equity_engine.plans.dashboard import dashboard_from_saved_tables, overview_from_saved_table
     from equity_engine.schemas import PREDICTIONS
 
     row = (datetime.date(2024, 1, 1), 1.0, 1.0, 1.0, 1.0, 5, 0.0, None, 1, 0.0, None, None)
@@ -111,3 +142,6 @@ def test_dashboard_from_saved_tables(spark, tmp_dir):
     assert "Window" not in plan
     assert dashboard_from_saved_tables(spark, f"{tmp_dir}/features", f"{tmp_dir}/none").count() == 5
     assert PREDICTIONS.fieldNames()[:2] == ["ticker", "date"]
+    figures = [tuple(overview_from_saved_table(spark, f"{tmp_dir}/features", chosen).first()) for chosen in (None, [], ["B", "X"])]
+    assert figures == [(5, 5, 0.0), (7, 7, 0.0), (1, 1, 0.0)]
+    assert tuple(overview_from_saved_table(spark, f"{tmp_dir}/none").first()) == (0, 0, None)

@@ -11,8 +11,14 @@ from equity_engine.llm.tokens import tokenizer_file
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents whose text has no language: null texts and those without a letter."""
-    found = language.predict(docs, language.train(docs))
+    """Drop documents whose text has no language: null texts and those without a letter.
+
+    If no document has a label, no language can be told, and every text with a letter stays.
+    """
+    model = language.train(docs)
+    if model is None:
+        return docs.filter(F.col("text").rlike(r"\p{L}"))
+    found = language.predict(docs, model)
     rejected = found.filter(F.col("lang_pred") == language.UNKNOWN).select("doc_id")
     return docs.join(rejected, "doc_id", "left_anti").select(docs.columns)
 

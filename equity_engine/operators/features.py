@@ -11,6 +11,7 @@ partitioning spreads over the cluster.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -35,17 +36,36 @@ def next_close(bars: DataFrame) -> DataFrame:
     return bars.withColumn("next_close", F.lead("close", 1).over(by_ticker()))
 
 
+#: A moving sum is put together from sums over this many times fewer bars.
+STRIDE = 8
+
+
 def with_moving_means(df: DataFrame, value: str, outputs: dict[str, int]) -> DataFrame:
     """Add, for each `name: n`, the mean of `value` over the ticker's last n bars, this one included.
 
-    Null until n bars exist and whenever one of them is null. Each mean adds up its
-    own n values, so no earlier bar can touch it, however large its value.
+    Null until n bars exist and whenever one of them is null. Sums over the last 8 bars are
+    added up to sums over 64 and so on, and each mean takes the few that cover its own n bars.
+    So a bar's cost hardly grows with n, and no earlier bar can touch a mean, however
+    large its value.
     """
-    means = {}
-    for name, n in outputs.items():
-        last_n = by_ticker().rowsBetween(1 - n, 0)
-        means[name] = F.when(F.count(value).over(last_n) == n, F.sum(value).over(last_n) / F.lit(float(n)))
-    return df.withColumns(means)
+
+    def covering(n: int, widths: list[int]) -> Column:
+        """The sum over the last n bars; null as soon as a part is."""
+        parts, at = [], 0
+        for width in reversed(widths):
+            while n - at >= width:
+                part = F.col(f"_sum_{width}")
+                parts.append(F.lag(part, at).over(by_ticker()) if at else part)
+                at += width
+        return reduce(Column.__add__, parts)
+
+    widths, out = [1], df.withColumn("_sum_1", F.col(value).cast("double"))
+    while widths[-1] * STRIDE <= max(outputs.values()):
+        wider = widths[-1] * STRIDE
+        out = out.withColumn(f"_sum_{wider}", covering(wider, widths[-1:]))
+        widths.append(wider)
+    means = {name: covering(n, widths) / F.lit(float(n)) for name, n in outputs.items()}
+    return out.withColumns(means).drop(*[f"_sum_{width}" for width in widths])
 
 
 def moving_average(bars: DataFrame, lengths: Sequence[int] = (20, 50, 200)) -> DataFrame:

@@ -212,24 +212,18 @@ def bar_revisions(typed: DataFrame) -> DataFrame:
 def ticker_line_share(typed: DataFrame) -> DataFrame:
     """Per ticker: dated lines, files and distinct bar dates, and its share of all dated lines.
 
-    Aggregated in two steps, first by `(ticker, date)`, so a ticker whose
-    history is re-sent many times is reduced across many tasks before it
-    reaches one. The grand total is a scalar subquery, not a window over all
-    tickers, so no task holds every ticker.
+    The lines are counted once, by `(ticker, date, file)`, so a ticker whose history
+    is re-sent many times is reduced across many tasks before it reaches one. All
+    figures come from these counts. The grand total is a scalar subquery that
+    reuses their shuffle, so no task holds every ticker.
     """
-    per_day = (
-        typed.filter(F.col("ticker").isNotNull())
-        .groupBy("ticker", "date")
-        .agg(F.count("*").alias("n"))
-    )
-    files = typed.filter(F.col("ticker").isNotNull()).groupBy("ticker").agg(
-        F.count_distinct("file_path").alias("files")
+    counts = typed.filter(F.col("ticker").isNotNull()).groupBy("ticker", "date", "file_path").agg(F.count("*").alias("n"))
+    per_ticker = counts.groupBy("ticker").agg(
+        F.sum("n").alias("lines"), F.count_distinct("date").alias("bars"), F.count_distinct("file_path").alias("files")
     )
-    per_ticker = per_day.groupBy("ticker").agg(F.sum("n").alias("lines"), F.count("*").alias("bars"))
-    total = per_day.select(F.sum("n")).scalar()
+    total = counts.select(F.sum("n")).scalar()
     return (
-        per_ticker.join(files, "ticker")
-        .withColumn("resend_ratio", F.col("lines") / F.col("bars"))
+        per_ticker.withColumn("resend_ratio", F.col("lines") / F.col("bars"))
         .withColumn("share", F.col("lines") / total)
         .select("ticker", "lines", "files", "bars", "resend_ratio", "share")
     )

@@ -39,3 +39,40 @@ priced AS (
   QUALIFY row_number() OVER (PARTITION BY y.ticker, y.period_no ORDER BY b.date DESC NULLS LAST) = 1)
 SELECT *, CASE WHEN eps <> 0 THEN close / eps END AS pe FROM priced
 """
+
+DAILY_VALUATION_SQL = BARS_CTE + "," + SCANNED_CTE.strip().removeprefix("WITH") + """,
+periods AS (
+  SELECT company, period_no, max(CASE WHEN line_no = 15 THEN period_end END) AS period_end,
+         CAST(max(CASE WHEN line_no = 15 THEN value END) AS DOUBLE) AS net_profit,
+         CAST(max(CASE WHEN line_no = 47 THEN value END) AS DOUBLE) AS shares,
+         CAST(max(CASE WHEN line_no = 26 THEN value END) + max(CASE WHEN line_no = 27 THEN value END) AS DOUBLE) AS equity
+  FROM loaded GROUP BY company, period_no),
+listed AS (
+  SELECT DISTINCT ticker, company FROM ticker_companies WHERE company IN (SELECT company FROM loaded)),
+valued AS (
+  SELECT b.ticker, b.date, l.company, b.close, p.period_end, b.close * p.shares AS market_value, p.shares, p.net_profit, p.equity
+  FROM bars b JOIN listed l USING (ticker)
+  LEFT JOIN periods p ON p.company = l.company AND p.period_end + INTERVAL 60 DAY <= b.date
+  QUALIFY row_number() OVER (PARTITION BY b.ticker, b.date, l.company ORDER BY p.period_end DESC NULLS LAST, p.period_no DESC) = 1)
+SELECT ticker, date, company, close, period_end, market_value,
+       CASE WHEN shares <> 0 AND net_profit <> 0 THEN market_value / net_profit END AS pe,
+       CASE WHEN shares <> 0 AND equity <> 0 THEN market_value / equity END AS pb
+FROM valued
+"""
+
+SIMILAR_TICKERS_SQL = BARS_CTE + """,
+usable AS (SELECT ticker, date, close FROM bars WHERE isfinite(close) AND close > 0),
+days AS (SELECT date, row_number() OVER (ORDER BY date) AS day FROM (SELECT DISTINCT date FROM usable)),
+moves AS (
+  SELECT ticker, day, close / lag(close) OVER w - 1 AS ret, day - lag(day) OVER w AS gap
+  FROM usable JOIN days USING (date) WINDOW w AS (PARTITION BY ticker ORDER BY day)),
+returns AS (SELECT ticker, day, ret FROM moves WHERE gap = 1),
+pairs AS (
+  SELECT a.ticker, b.ticker AS other_ticker, count(*) AS n_returns, corr(a.ret, b.ret) AS correlation
+  FROM returns a JOIN returns b ON a.day = b.day AND a.ticker <> b.ticker
+  GROUP BY ALL HAVING count(*) >= 60 AND max(a.ret) > min(a.ret) AND max(b.ret) > min(b.ret))
+SELECT ticker,
+       CAST(row_number() OVER (PARTITION BY ticker ORDER BY round(correlation, 9) DESC, other_ticker) AS INTEGER) AS rank,
+       other_ticker, n_returns, correlation
+FROM pairs QUALIFY rank <= 10
+"""

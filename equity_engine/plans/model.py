@@ -12,6 +12,7 @@ lines, while the forest passes over the rows level by level.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -22,7 +23,7 @@ from equity_engine.operators import metrics as mt
 from equity_engine.operators import model as md
 from equity_engine.plans.features import features_frame
 from equity_engine.plans.quotes import landing_bars
-from equity_engine.schemas import PREDICTIONS, WALK_FORWARD
+from equity_engine.schemas import PREDICTIONS, TUNING, WALK_FORWARD
 from equity_engine.session import checkpoint_root, run_dir
 from equity_engine.sources.tables import files_stamp, read_table, write_table
 
@@ -147,30 +148,44 @@ def model_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return mt.evaluate_predictions(trained_forest(spark, data_dir).scored)
 
 
-def walk_forward_evaluation(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
-    """Backtest the forecast: score each calendar year with a forest that knows only what came before it.
-
-    A row can train a year's forest if its next bar, which decides its target, is dated
-    before that year. One row per year with rows to train on and to test. Each year's
-    figures are stored as soon as they are known.
-    """
+def dated_model_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every usable model row with `known`, the date of the next bar, which decides its target; stored once."""
     checkpoint_root(spark)
-    rows_path, report_path = run_dir(spark, "dated-rows"), run_dir(spark, "walk-forward")
+    path = run_dir(spark, "dated-rows")
     labelled = ft.label_bars(landing_bars(spark, data_dir)).withColumn("known", F.lead("date").over(ft.by_ticker()))
     usable = md.model_rows(labelled.filter("target IS NOT NULL AND risk_score IS NOT NULL AND close IS NOT NULL"))
-    usable.select("ticker", "date", "known", *md.MODEL_INPUTS, "target").write.parquet(rows_path)
-    rows = spark.read.parquet(rows_path)
+    usable.select("ticker", "date", "known", "close", "next_close", *md.MODEL_INPUTS, "target").write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def known_before(rows: DataFrame, year: int) -> DataFrame:
+    """The rows that can train a year's forest: their targets were known before it began."""
+    return rows.filter(F.col("known") < F.make_date(F.lit(year), F.lit(1), F.lit(1)))
+
+
+def forecast_year_by_year(rows: DataFrame, seed: int = 42) -> dict[int, tuple[int, DataFrame]]:
+    """For each year with rows to train on: their number, and the year's rows with their stored forecasts."""
+    spark, found = rows.sparkSession, {}
     # A handful of years, whatever the number of rows.
-    per_year = {r["year"]: r["n"] for r in rows.groupBy(F.year("date").alias("year")).agg(F.count("*").alias("n")).collect()}
-    for year in sorted(per_year):
-        past = rows.filter(F.col("known") < F.make_date(F.lit(year), F.lit(1), F.lit(1)))
+    for year in sorted(r["year"] for r in rows.select(F.year("date").alias("year")).distinct().collect()):
+        past = known_before(rows, year)
         n_train = past.count()
         if not n_train:
             continue
-        test = rows.filter(F.year("date") == year)
-        scored_path = run_dir(spark, f"scored-{year}")
-        md.score(md.fit_forest(past, seed=seed), test).select("target", "prediction", "probability").write.parquet(scored_path)
-        scored = spark.read.parquet(scored_path)
+        path = run_dir(spark, f"scored-{year}")
+        scored = md.score(md.fit_forest(past, seed=seed), rows.filter(F.year("date") == year))
+        scored.select("ticker", "date", "close", "next_close", "target", "prediction", "probability").write.parquet(path)
+        found[year] = n_train, spark.read.parquet(path)
+    return found
+
+
+def walk_forward_evaluation(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
+    """Backtest the forecast: score each calendar year with a forest that knows only what came before it.
+
+    One row per year with rows to train on and to test.
+    """
+    report_path = run_dir(spark, "walk-forward")
+    for year, (n_train, scored) in forecast_year_by_year(dated_model_rows(spark, data_dir), seed).items():
         report = scored.agg(
             F.lit(year).alias("year"),
             F.lit(n_train).cast("bigint").alias("n_train"),
@@ -180,3 +195,45 @@ def walk_forward_evaluation(spark: SparkSession, data_dir: str, seed: int = 42)
         )
         report.withColumn("roc_auc", mt.roc_auc(scored).scalar()).write.mode("append").parquet(report_path)
     return read_table(spark, report_path, WALK_FORWARD, missing="empty")
+
+
+def backtest_forecast(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
+    """What trading on the year-by-year forecasts would have earned, day by day, against holding every ticker."""
+    forecasts = [scored for _, scored in forecast_year_by_year(dated_model_rows(spark, data_dir), seed).values()]
+    none = spark.createDataFrame([], "date date, close double, next_close double, prediction int")
+    return mt.trading_returns(reduce(DataFrame.unionByName, [f.select(none.columns) for f in forecasts], none))
+
+
+def tune_forest(
+    spark: SparkSession,
+    data_dir: str,
+    trees: tuple[int, ...] = (50, 100),
+    depths: tuple[int, ...] = (5, 10, 15),
+    model_path: str | None = None,
+    seed: int = 42,
+) -> DataFrame:
+    """Choose the forest's size and depth on the year before the latest, and confirm the choice on the latest.
+
+    Every setting is trained on what was known before the earlier year and measured on
+    that year. The best, or the smallest of equals, is trained anew for the latest year and saved at
+    `model_path`, where `PipelineModel.load` finds it. No rows if a year has none to train on or test.
+    """
+    rows = dated_model_rows(spark, data_dir)
+    latest = rows.agg(F.max(F.year("date"))).first()[0]
+    years = [] if latest is None else [latest - 1, latest]
+    parts = {year: (known_before(rows, year), rows.filter(F.year("date") == year)) for year in years}
+    sizes = {year: (past.count(), test.count()) for year, (past, test) in parts.items()}
+    if not sizes or not all(all(size) for size in sizes.values()):
+        return spark.createDataFrame([], TUNING)
+
+    def measured(year: int, n_trees: int, depth: int) -> tuple[PipelineModel, float]:
+        past, test = parts[year]
+        model = md.fit_forest(past, trees=n_trees, depth=depth, seed=seed)
+        return model, mt.roc_auc(md.score(model, test)).first()[0]
+
+    auc = {(n, depth): measured(latest - 1, n, depth)[1] for n in sorted(set(trees)) for depth in sorted(set(depths))}
+    chosen = min(auc, key=lambda setting: (-auc[setting], setting))
+    model, final_auc = measured(latest, *chosen)
+    model.save(model_path or run_dir(spark, "tuned-forest"))
+    report = [(*s, *sizes[latest - 1], auc[s], s == chosen, final_auc if s == chosen else None) for s in auc]
+    return spark.createDataFrame(report, TUNING)

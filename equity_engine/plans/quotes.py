@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from equity_engine.operators import history
 from equity_engine.operators import quotes as q
 from equity_engine.session import run_dir
 from equity_engine.sources.tables import read_quote_lines
@@ -91,3 +92,8 @@ def bar_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
 def hot_ticker_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ticker's share of the delivered lines, against its distinct bars."""
     return q.ticker_line_share(q.typed_lines(read_quote_lines(spark, data_dir)))
+
+
+def bar_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of every bar and when it was current, to look up the prices known at any moment."""
+    return history.bar_versions(q.typed_lines(read_quote_lines(spark, data_dir)))

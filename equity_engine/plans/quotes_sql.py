@@ -205,3 +205,20 @@ SELECT ticker, date, close, daily_return,
        CASE WHEN n = 20 THEN sd * sqrt(252) END AS annualized_volatility
 FROM v
 """
+
+BAR_VERSION_HISTORY_SQL = BARS_CTE + """,
+arrived AS (
+  SELECT ticker, date, file_modified, open, high, low, close, volume FROM typed WHERE ticker IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY ticker, date, file_modified ORDER BY file_path DESC, line_no DESC) = 1),
+marked AS (
+  SELECT *, row_number() OVER w AS n, lag(open) OVER w AS o, lag(high) OVER w AS h, lag(low) OVER w AS l,
+         lag(close) OVER w AS c, lag(volume) OVER w AS v
+  FROM arrived WINDOW w AS (PARTITION BY ticker, date ORDER BY file_modified)),
+changed AS (
+  SELECT * FROM marked
+  WHERE n = 1 OR open IS DISTINCT FROM o OR high IS DISTINCT FROM h OR low IS DISTINCT FROM l
+     OR close IS DISTINCT FROM c OR volume IS DISTINCT FROM v)
+SELECT ticker, date, CAST(row_number() OVER w AS INTEGER) AS version, open, high, low, close, volume,
+       file_modified AS valid_from, lead(file_modified) OVER w AS valid_to
+FROM changed WINDOW w AS (PARTITION BY ticker, date ORDER BY file_modified)
+"""

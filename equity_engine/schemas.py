@@ -136,6 +136,19 @@ WALK_FORWARD = T.StructType(
     ]
 )
 
+# The forest settings that were compared.
+TUNING = T.StructType(
+    [
+        T.StructField("trees", T.IntegerType()),
+        T.StructField("depth", T.IntegerType()),
+        T.StructField("n_train", T.LongType()),
+        T.StructField("n_test", T.LongType()),
+        T.StructField("roc_auc", T.DoubleType()),
+        T.StructField("chosen", T.BooleanType()),
+        T.StructField("final_auc", T.DoubleType()),
+    ]
+)
+
 # What the bar store has merged: each arrival day and a hash of the files and lines it had.
 MERGED_DAYS = T.StructType(
     [T.StructField("batch_id", T.LongType()), T.StructField("stamp", T.StringType()), T.StructField("run", T.LongType())]

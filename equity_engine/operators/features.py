@@ -11,9 +11,8 @@ partitioning spreads over the cluster.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -49,22 +48,21 @@ def with_moving_means(df: DataFrame, value: str, outputs: dict[str, int]) -> Dat
     large its value.
     """
 
-    def covering(n: int, widths: list[int]) -> Column:
-        """The sum over the last n bars; null as soon as a part is."""
+    def covering(n: int, widths: list[int]) -> str:
+        """SQL for the sum over the last n bars; null as soon as a part is."""
         parts, at = [], 0
         for width in reversed(widths):
             while n - at >= width:
-                part = F.col(f"_sum_{width}")
-                parts.append(F.lag(part, at).over(by_ticker()) if at else part)
+                parts.append(f"lag(_sum_{width}, {at}) OVER (PARTITION BY ticker ORDER BY date)" if at else f"_sum_{width}")
                 at += width
-        return reduce(Column.__add__, parts)
+        return " + ".join(parts)
 
     widths, out = [1], df.withColumn("_sum_1", F.col(value).cast("double"))
     while widths[-1] * STRIDE <= max(outputs.values()):
         wider = widths[-1] * STRIDE
-        out = out.withColumn(f"_sum_{wider}", covering(wider, widths[-1:]))
+        out = out.withColumn(f"_sum_{wider}", F.expr(covering(wider, widths[-1:])))
         widths.append(wider)
-    means = {name: covering(n, widths) / F.lit(float(n)) for name, n in outputs.items()}
+    means = {name: F.expr(f"({covering(n, widths)}) / {n}D") for name, n in outputs.items()}
     return out.withColumns(means).drop(*[f"_sum_{width}" for width in widths])
 
 

@@ -8,9 +8,7 @@ Tickers without new lines are neither computed nor written.
 
 from __future__ import annotations
 
-from functools import reduce
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -36,13 +34,13 @@ def read_features(spark: SparkSession, store: str) -> DataFrame:
     return rows.select(*KEY, *[F.col(f"last.{f.name}") for f in VALUES], "last.changed_in")
 
 
-def _same(field: T.StructField) -> Column:
-    """Whether the stored value equals the new one; doubles may differ by rounding."""
-    new, old = F.col(field.name), F.col(f"old.{field.name}")
+def _same(field: T.StructField) -> str:
+    """SQL for whether the stored value equals the new one; doubles may differ by rounding."""
+    new, old = field.name, f"old.{field.name}"
     if field.dataType != T.DoubleType():
-        return new.eqNullSafe(old)
-    near = F.abs(new - old) <= 1e-9 * F.greatest(F.abs(new), F.abs(old))
-    return new.eqNullSafe(old) | F.coalesce(near & (F.abs(new) < float("inf")) & (F.abs(old) < float("inf")), F.lit(False))
+        return f"{new} <=> {old}"
+    larger = f"greatest(abs({new}), abs({old}))"
+    return f"({new} <=> {old} OR coalesce({larger} < double('inf') AND abs({new} - {old}) <= 1e-9D * {larger}, false))"
 
 
 def apply_batch(spark: SparkSession, lines: DataFrame, store: str, batch_id: int) -> None:
@@ -60,8 +58,8 @@ def apply_batch(spark: SparkSession, lines: DataFrame, store: str, batch_id: int
     old = read_features(spark, store).join(touched, "ticker", "left_semi")
     old = old.select(*KEY, F.struct(*[f.name for f in VALUES]).alias("old"))
     both = new.withColumn("is_new", F.lit(True)).join(old, KEY, "full")
-    unchanged = F.col("is_new").isNotNull() & F.col("old").isNotNull() & reduce(Column.__and__, map(_same, VALUES))
-    changes = both.filter(~F.coalesce(unchanged, F.lit(False))).select(
+    unchanged = " AND ".join(["is_new IS NOT NULL", "old IS NOT NULL", *map(_same, VALUES)])
+    changes = both.filter(f"NOT ({unchanged})").select(
         *KEY, *[f.name for f in VALUES], F.col("is_new").isNull().alias("gone"), F.lit(batch_id).cast("int").alias("changed_in")
     )
     changes.write.mode("overwrite").parquet(bar_store.batch_path(f"{store}/features", batch_id))

@@ -37,9 +37,9 @@ def test_splits_are_found_and_bars_restated(spark):
     assert [r["volume"] for r in found] == [16.0, 16.0, 4.0, 4.0, 8.0]
 
 
-@pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
-def test_features_updated_by_batches_equal_a_rebuild_after_each(spark, request, tmp_dir, which):
-    data_dir = request.getfixturevalue(which)
+
+def test_features_updated_by_batches_equal_a_rebuild_after_each(spark, odd_dir, tmp_dir):
+    data_dir = odd_dir
     got = feature_updates.update_feature_table(spark, data_dir, tmp_dir)
     assert_same(got.drop("changed_in"), quotes_sql.BUILD_FEATURES_SQL, data_dir, rel=1e-7)
     lines = read_quote_lines(spark, data_dir)

@@ -75,7 +75,7 @@ class TrieEncoder:
         path to the current leaf, and what two words share stays on it.
         """
         out, path, states, width = {}, "", [-1], self.width
-        tokens, fits, lengths = self.tokens.get, self.fits, self.lengths
+        tokens, fits, lengths, longest = self.tokens.get, self.fits, self.lengths, max(self.lengths)
         if len(fits) > 2_000_000:
             fits.clear()
         for word in sorted(words):
@@ -84,12 +84,14 @@ class TrieEncoder:
                 shared += 1
             del states[shared + 1 :]
             for end in range(shared + 1, len(word) + 1):
-                prefix = word[:end] if end < len(word) else word + self.end
+                # No token reaches further back than the longest one.
+                low = end - longest if end > longest else 0
+                prefix = word[low:end] if end < len(word) else word[low:] + self.end
                 for length in lengths:
                     start = end - length
                     if start < 0:
                         continue
-                    token = tokens(prefix[start:])
+                    token = tokens(prefix[start - low :])
                     if token is None:
                         continue
                     if not start:

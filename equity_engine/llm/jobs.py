@@ -77,9 +77,13 @@ def texts_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rendered_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every turn of every conversation with the role that its wording and place suggest, in one format."""
+    """Every turn with the role that its wording and place suggest, in one format.
+
+    Learned from three quarters of the conversations; the rest are held out.
+    """
     turns = spark.read.parquet(f"{data_dir}/conversations.parquet")
-    return transcripts.assign_roles(turns, transcripts.train(turns))
+    held_out = F.coalesce(F.crc32(F.col("conv_id").cast("string").cast("binary")) % 4 == 2, F.lit(False))
+    return transcripts.assign_roles(turns, transcripts.train(turns.filter(~held_out))).withColumn("held_out", held_out)
 
 
 def dataset_manifest(spark: SparkSession, data_dir: str) -> DataFrame:

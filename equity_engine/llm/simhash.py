@@ -12,6 +12,7 @@ few fingerprints lie near a border.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
@@ -100,24 +101,36 @@ def leaves_of(points: np.ndarray, tree: list[tuple[int, int, int, int]], reach:
     return np.concatenate([np.zeros(0, np.int64), *rows]), np.concatenate([np.zeros(0, np.int64), *leaves])
 
 
+def _sharing_a_piece(points: np.ndarray, half: int, most: int) -> Iterator[np.ndarray]:
+    """Groups in which all points within `most` bits of each other meet: they share one of `most` + 1 pieces of the half."""
+    own = points >> np.uint64(32 * half) & np.uint64(0xFFFFFFFF)
+    ends = [32 * k // (most + 1) for k in range(most + 2)]
+    for low, high in zip(ends, ends[1:]):
+        piece = own >> np.uint64(low) & np.uint64((1 << (high - low)) - 1)
+        order = np.argsort(piece, kind="stable")
+        yield from (g for g in np.split(points[order], np.flatnonzero(np.diff(piece[order])) + 1) if len(g) > 1)
+
+
 def linked(points: np.ndarray, half: int, most: int) -> tuple[np.ndarray, np.ndarray]:
     """For points within `most` bits of others: the point, and one that stands for its group here.
 
-    Goes on splitting by vantage points until few are left to compare.
+    Goes on splitting by vantage points until few are left to compare. Points too alike
+    in this half to be split are dealt by pieces of the other half.
     """
-    found, todo = [], [points]
+    found, todo = [], [(points, True)]
     while todo:
-        own = todo.pop()
-        if len(own) > SMALL:
+        own, whole = todo.pop()
+        if whole and len(own) > SMALL:
             halves = (own >> np.uint64(32 * half)).astype(np.uint32)
             split = _split(halves)
             if split:
                 distance = np.bitwise_count(halves ^ np.uint32(split[0])).astype(np.int16)
                 inner, outer = own[distance <= split[1] + most // 2], own[distance > split[1]]
                 if max(len(inner), len(outer)) < len(own):
-                    todo += [inner, outer]
+                    todo += [(inner, True), (outer, True)]
                     continue
-            # Too alike to part: compare in blocks of rows.
+            todo += [(group, False) for group in _sharing_a_piece(own, 1 - half, most)]
+            continue
         for a in range(0, len(own), SMALL):
             for b in range(0, a + 1, SMALL):
                 rows, others = own[a : a + SMALL], own[b : b + SMALL]

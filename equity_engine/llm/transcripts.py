@@ -20,15 +20,32 @@ from equity_engine.llm.frames import map_batches, running_total, stored
 
 #: Turns in a stretch, and what names one in a conversation: a range of turn numbers and a place in it.
 STRETCH, PART = 256, "struct<range:long,stretch:long>"
-#: A speaker marker at the start of a text: `User:`, `**Assistant**:`, `[system]`, `<|user|>`, `### Human:`.
-MARKER = r"(?i)^\s*(?:#+\s*|<\|?|\[|\*\*)?(system|user|human|customer|assistant|bot|ai|agent|q|a)(?:\|?>|\]|\*\*:?|\s*:)\s*"
+#: The names that speakers of a role go by, besides the role's own.
+SPEAKERS = {"user": ["human", "customer", "q"], "assistant": ["bot", "ai", "agent", "a"]}
+_NAME = "(system|user|assistant|" + "|".join(name for names in SPEAKERS.values() for name in names) + ")"
+#: A speaker marker at the start of a text; an opening sign needs its closing one:
+#: `User:` or `### Human:`, `**Assistant**:`, `**Assistant:**`, `[system]`, `<|user|>`, `<user>`.
+FORMS = [rf"{_NAME}\s*:", rf"\*\*{_NAME}\*\*:?", rf"\*\*{_NAME}:\*\*", rf"\[{_NAME}\]:?", rf"<\|{_NAME}\|>", rf"<{_NAME}>"]
+MARKER = rf"(?i)^\s*(?:#+\s*)?(?:{'|'.join(FORMS)})\s*"
+
+
+def speaker(text: Column) -> Column:
+    """The name in a text's speaker marker, in lower case; empty without one."""
+    return F.lower(F.concat(*[F.regexp_extract(text, MARKER, i + 1) for i in range(len(FORMS))]))
+
+
+def without_marker(text: Column, role: Column) -> Column:
+    """The text without its speaker marker, if that names the role. Any other is part of what was said."""
+    aliases = F.create_map(*[F.lit(x) for role, names in SPEAKERS.items() for name in names for x in (name, role)])
+    name = speaker(text)
+    return F.when(F.coalesce(F.try_element_at(aliases, name), name) == F.lower(role), F.regexp_replace(text, MARKER, "")).otherwise(text)
 
 
 def observed(text: Column) -> Column:
     """What the model sees of a turn, one text for each feature."""
     text = F.coalesce(text, F.lit(""))
     return F.array(
-        F.concat(F.lit("marker "), F.lower(F.regexp_extract(text, MARKER, 1))),
+        F.concat(F.lit("marker "), speaker(text)),
         F.concat(F.lit("length "), F.floor(F.log2(F.char_length(text) + 1)).cast("string")),
         F.concat(F.lit("asks "), F.rtrim(text).endswith("?").cast("string")),
     )
@@ -100,7 +117,7 @@ def assign_roles(turns: DataFrame, model: Model | None) -> DataFrame:
     """conv_id, turn, role, rendered: every turn with its likeliest role, in one format.
 
     `turns` has conv_id, turn and text; any other role given is not looked at. The
-    rendered turn is `<|role|>`, a line end, the text without its speaker marker, and
+    rendered turn is `<|role|>`, a line end, the text without a speaker marker that names the role, and
     `<|end|>`. Turns without a number come last, repeated rows are one turn, and a null
     text is empty. Without a model the result is empty.
     """
@@ -158,6 +175,6 @@ def assign_roles(turns: DataFrame, model: Model | None) -> DataFrame:
 
     said = map_batches(known.select("conv_id", "turns", "before", "last"), lambda: decode, "c long, t long, d long, role string")
     same = F.col("conv_id").eqNullSafe(F.col("c")) & F.col("turn").eqNullSafe(F.col("t")) & (F.col("digest") == F.col("d"))
-    text = F.regexp_replace(F.coalesce("text", F.lit("")), MARKER, "")
+    text = without_marker(F.coalesce("text", F.lit("")), F.col("role"))
     rendered = F.concat(F.lit("<|"), "role", F.lit("|>\n"), text, F.lit("<|end|>"))
     return rows.join(said, same).select("conv_id", "turn", "role", rendered.alias("rendered"))

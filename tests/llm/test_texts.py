@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import math
 import os
 
@@ -77,6 +78,8 @@ def test_roles_are_recovered_and_long_conversations_cut(spark, data_dir, monkeyp
     model = transcripts.train(turns)
     found = transcripts.assign_roles(turns, model)
     given = turns.select("conv_id", "turn", F.col("role").alias("given"))
+    held_out = jobs.rendered_conversations(spark, data_dir).filter("held_out")
+    assert held_out.join(given, ["conv_id", "turn"]).agg(F.avg((F.col("role") == F.col("given")).cast("int"))).first()[0] > 0.95
     assert found.join(given, ["conv_id", "turn"]).agg(F.avg((F.col("role") == F.col("given")).cast("int"))).first()[0] > 0.95
     whole = set(found.collect())
     monkeypatch.setattr(transcripts, "STRETCH", 2)
@@ -93,6 +96,33 @@ def test_speaker_markers_and_odd_turns(spark):
     assert transcripts.assign_roles(turns, None).count() == 0
 
 
+def test_only_markers_that_name_the_role_are_taken_off(spark):
+    # Made-up turns.
+    rows = [
+        ("user", "a>b holds for all c", "a>b holds for all c"), ("user", "Agent: Bond, James", "Agent: Bond, James"),
+        ("assistant", "Agent: Bond, James", "Bond, James"), ("user", "### Human: hi", "hi"), ("assistant", "**Assistant:** **so**", "**so**"),
+        ("user", "[user so", "[user so"), ("user", "<|user|>\nhi", "hi"), ("system", "[System] on", "on"), ("tool", "Q: x", "Q: x"), ("user", "", ""),
+    ]
+    found = spark.createDataFrame(rows, "role string, text string, want string").withColumn("got", transcripts.without_marker(F.col("text"), F.col("role")))
+    assert [r["got"] for r in found.collect()] == [r[2] for r in rows]
+
+
+def test_likeliest_roles_equal_a_search_over_all_paths():
+    random = np.random.default_rng(5)
+    logs = np.log(random.dirichlet(np.ones(3), 11))
+    model = transcripts.Model(["x", "y", "z"], logs[0], logs[1:4], {str(i): logs[4 + i] for i in range(6)}, logs[10])
+    for _ in range(20):
+        turns = [[str(i)] for i in random.integers(0, 7, 6)]
+        seen = model.emissions(turns)
+
+        def score(path: tuple[int, ...]) -> float:
+            return model.start[path[0]] + sum(seen[i, r] for i, r in enumerate(path)) + sum(model.step[a, b] for a, b in zip(path, path[1:]))
+
+        best = max(itertools.product(range(3), repeat=6), key=score)
+        last = int(transcripts.crossing(model, turns, True)[0].argmax())
+        assert tuple(transcripts.likeliest(model, turns, -1, last)) == best
+
+
 def test_turns_that_share_a_number_or_have_none_are_cut_too(spark, monkeypatch):
     # Made-up chat turns: one conversation without numbers, and one without an id whose turns are all the first.
     rows = [(1, None, None, f"User: {i}?") for i in range(150)] + [(None, 0, None, f"Assistant: {i}") for i in range(150)]

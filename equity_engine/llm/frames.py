@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import gc
+import uuid
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
@@ -24,6 +25,39 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+class Workspace:
+    """Tables that a job needs only while it works: a database of its own in the shared checkpoint folder.
+
+    Like `stored`, its tables cut the lineage. They go with `drop`, or at the end of the `with` block.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self.spark, self.name = spark, f"work_{uuid.uuid4().hex}"
+
+    def __enter__(self) -> Workspace:
+        path = run_dir(self.spark, "work").replace("\\", "\\\\").replace("'", "\\'")
+        self.spark.sql(f"CREATE DATABASE {self.name} LOCATION '{path}'")
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        self.spark.sql(f"DROP DATABASE {self.name} CASCADE")
+
+    def store(self, df: DataFrame, name: str, by: str | None = None) -> DataFrame:
+        """Write `df` and read it back; with `by`, in buckets of that column, so that joins on it don't move the table."""
+        writer = df.write
+        if by:
+            # As many buckets as a shuffle has partitions, so that the other side of a join needs one shuffle only.
+            parts = min(int(self.spark.conf.get("spark.sql.shuffle.partitions")), 100_000)
+            writer = df.repartition(parts, by).write.bucketBy(parts, by)
+        writer.format("parquet").option("compression", "zstd").saveAsTable(f"{self.name}.{name}")
+        free_shuffles(self.spark)
+        return self.spark.table(f"{self.name}.{name}")
+
+    def drop(self, *names: str) -> None:
+        for name in names:
+            self.spark.sql(f"DROP TABLE {self.name}.{name}")
+
+
 def free_shuffles(spark: SparkSession) -> None:
     """Let Spark delete the shuffle files of finished steps now; it does so when the driver collects its garbage."""
     gc.collect()
@@ -43,6 +77,9 @@ def map_batches(df: DataFrame, make: Callable[[], Callable[[pa.RecordBatch], pa.
         for batch in batches:
             if batch.num_rows:
                 yield work(batch)
+        # The next task may run in the same process.
+        del work
+        pa.default_memory_pool().release_unused()
 
     return df.mapInArrow(run, schema)
 

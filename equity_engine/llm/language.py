@@ -3,9 +3,9 @@
 Each language has a context tree: how often each byte followed each context of up
 to three bytes. A byte's probability comes from the longest context seen; a byte
 that is new there costs an escape and is looked up in the shorter context (method
-C). The trees are frozen after training, so the cost of every byte in every context
-can be worked out once, and a text's code length is a sum of table entries. The
-language that codes a text in the fewest bits is its language.
+C). The trees are frozen after training, so the cost of every string seen is worked
+out once, and a text's code length is a sum of table entries. The language that
+codes a text in the fewest bits is its language.
 """
 
 from __future__ import annotations
@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 from equity_engine.llm.frames import map_batches
 from equity_engine.llm.words import groups, text_buffer
 
-#: Labelled texts that each language's tree learns from, and four-byte strings kept over all trees.
-TRAIN_TEXTS, MOST_GRAMS = 400, 1_000_000
+#: Labelled texts that each language's tree learns from.
+TRAIN_TEXTS = 400
 UNKNOWN = "und"
 
 _SYMBOL = np.full(256, 32, np.uint8)
@@ -55,75 +55,91 @@ def grams(data: np.ndarray, at: np.ndarray) -> np.ndarray:
     return out
 
 
+@dataclass
+class Order:
+    """What the trees know about contexts of one length: a row of code lengths in bits, one for each language.
+
+    `cost` has the rows of the strings seen, context and next byte, in ascending order of `gram`; `escape` those of
+    the contexts, for a byte that no tree has seen there.
+    """
+
+    gram: np.ndarray
+    cost: np.ndarray
+    context: np.ndarray
+    escape: np.ndarray
+
+
+def _places(known: np.ndarray, asked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each asked value stands among the known ones, and whether it is there."""
+    at = np.minimum(np.searchsorted(known, asked), len(known) - 1)
+    return at, known[at] == asked
+
+
 @dataclass
 class Model:
-    """Code lengths in bits: `cost[row[context] * symbols + symbol]` has one for each language."""
+    """The frozen trees of all languages; `orders[k]` has the contexts of k bytes.
+
+    Only strings that a tree has seen take room, not every byte in every context.
+    """
 
     langs: list[str]
-    symbol: np.ndarray
-    row: np.ndarray
-    cost: np.ndarray
+    orders: list[Order]
+
+    def costs(self, gram: np.ndarray) -> np.ndarray:
+        """Bits of the last byte of each string after the three before it, in each language."""
+        out = np.zeros((len(gram), len(self.langs)), np.float32)
+        left = np.arange(len(gram))
+        for k in (3, 2, 1, 0):
+            order, own = self.orders[k], gram[left] & np.uint32((1 << 8 * (k + 1)) - 1)
+            at, there = _places(order.gram, own)
+            out[left[there]] += order.cost[at[there]]
+            left, own = left[~there], own[~there]
+            at, there = _places(order.context, own >> np.uint32(8))
+            out[left[there]] += order.escape[at[there]]
+        out[left] += 8  # a byte that no training text has
+        return out
 
     def lengths(self, data: np.ndarray, at: np.ndarray) -> np.ndarray:
         """Bits of each text in each language."""
         out = np.zeros((len(at) - 1, len(self.langs)))
-        n = int(self.symbol.max()) + 1
-        s = self.symbol[data]
-        context = np.zeros(len(s), np.int64)
-        space = int(self.symbol[32])
-        for back in (3, 2, 1):
-            before = np.full(len(s), space, s.dtype)
-            before[back:] = s[:-back]
-            for near in range(back):
-                starts = at[:-1] + near
-                before[starts[starts < at[1:]]] = space
-            context = context * n + before
-        bits = self.cost[self.row[context] * n + s]
+        gram, which = np.unique(grams(data, at), return_inverse=True)
+        costs = self.costs(gram)
         filled = np.flatnonzero(at[:-1] < at[1:])
         if len(filled):
-            out[filled] = np.add.reduceat(bits, at[filled], axis=0, dtype=np.float64)
+            for i in range(len(self.langs)):
+                out[filled, i] = np.add.reduceat(costs[:, i][which], at[filled], dtype=np.float64)
         return out
 
 
-def _fit(table: list[tuple[str, int, int]]) -> Model | None:
-    """Code lengths from (language, gram, count); None without any."""
-    langs = sorted({lang for lang, _, _ in table})
-    if not langs:
+def _fit(langs: np.ndarray, gram: np.ndarray, count: np.ndarray) -> Model | None:
+    """Code lengths from the count of every string of four bytes in every language; None without any."""
+    names, which = np.unique(langs, return_inverse=True)
+    if not len(names):
         return None
-    number = {lang: i for i, lang in enumerate(langs)}
-    which = np.array([number[x[0]] for x in table])
-    gram, count = np.array([x[1] for x in table], np.int64), np.array([x[2] for x in table], float)
-    seen = np.unique(np.concatenate([[32], gram & 255]))
-    symbol = np.zeros(256, np.int64)  # 0: a byte that no training text has
-    symbol[seen] = np.arange(1, len(seen) + 1)
-    n = len(seen) + 1
-    last, c1, c2, c3 = (symbol[gram >> shift & 255] for shift in (0, 8, 16, 24))
-    # The row of a context is that of its longest ending that any tree has; rows[k] for k bytes of context.
-    below = np.full((1, n, len(langs)), 1 / 256)
-    below_row = np.zeros(1, np.int64)
-    for order in range(4):
-        context = np.zeros(len(gram), np.int64)
-        for c in (c3, c2, c1)[3 - order :]:
-            context = context * n + c
-        contexts, own = np.unique(context, return_inverse=True)
-        counts = np.zeros((len(contexts), n, len(langs)))
-        np.add.at(counts, (own, last, which), count)
-        total, kinds = counts.sum(axis=1, keepdims=True), (counts > 0).sum(axis=1, keepdims=True)
-        shorter = below[below_row[contexts % (n ** max(order - 1, 0))]]
-        with np.errstate(invalid="ignore", divide="ignore"):
-            chance = np.where(counts > 0, counts, kinds * shorter) / (total + kinds)
-        chance = np.where(total > 0, chance, shorter)
-        row = np.tile(below_row, n) if order else np.zeros(1, np.int64)
-        row[contexts] = len(below) + np.arange(len(contexts))
-        below, below_row = np.concatenate([below, chance]), row
-    return Model(langs, symbol, below_row, -np.log2(below).astype(np.float32).reshape(-1, len(langs)))
+    orders: list[Order] = []
+    for k in range(4):
+        seen, own = np.unique(gram & ((1 << 8 * (k + 1)) - 1), return_inverse=True)
+        counts = np.zeros((len(seen), len(names)), np.float32)
+        np.add.at(counts, (own, which), count)
+        context, first = np.unique(seen >> 8, return_index=True)
+        total, kinds = np.add.reduceat(counts, first), np.add.reduceat((counts > 0).astype(np.float32), first)
+        # A language that has never seen the context passes on to the shorter one at no cost.
+        every = np.log2(np.maximum(total + kinds, 1))
+        escape = every - np.log2(np.maximum(kinds, 1))
+        of = np.repeat(np.arange(len(context)), np.diff(np.append(first, len(seen))))
+        if k:
+            shorter = orders[-1].cost[np.searchsorted(orders[-1].gram, (seen & ((1 << 8 * k) - 1)).astype(np.uint32))]
+        else:
+            shorter = np.float32(8)
+        cost = np.where(counts > 0, every[of] - np.log2(np.maximum(counts, 1)), escape[of] + shorter)
+        orders.append(Order(seen.astype(np.uint32), cost.astype(np.float32), context.astype(np.uint32), escape.astype(np.float32)))
+    return Model(names.tolist(), orders)
 
 
 def train(docs: DataFrame, train_texts: int = TRAIN_TEXTS) -> Model | None:
     """Fit the trees on about `train_texts` whole texts of each language, chosen by hash.
 
-    Counting is done by the executors; the driver gets at most MOST_GRAMS counts,
-    the largest ones.
+    Counting is done by the executors; the driver gets the counts of that sample's four-byte strings.
     """
     labelled = docs.filter("text is not null and lang is not null").select("doc_id", "lang", "text")
     sizes = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
@@ -141,7 +157,8 @@ def train(docs: DataFrame, train_texts: int = TRAIN_TEXTS) -> Model | None:
         return pa.concat_tables(found).combine_chunks().to_batches()[0]
 
     counts = map_batches(chosen, lambda: work, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
-    return _fit([tuple(r) for r in counts.orderBy(F.desc("n"), "lang", "gram").limit(MOST_GRAMS).collect()])
+    table = counts.toArrow()
+    return _fit(np.array(table.column("lang").to_pylist(), object), table.column("gram").to_numpy(), table.column("n").to_numpy())
 
 
 def predict(docs: DataFrame, model: Model | None) -> DataFrame:
@@ -151,7 +168,7 @@ def predict(docs: DataFrame, model: Model | None) -> DataFrame:
     text that is null or has no letter is `und` with score 0, and so is every text
     if there was nothing to learn from.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)  # at most MOST_GRAMS contexts
+    shared = docs.sparkSession.sparkContext.broadcast(model)  # as large as the training sample's vocabulary of strings
 
     def make():
         model = shared.value

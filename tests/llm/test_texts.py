@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import collections
 import itertools
 import math
 import os
@@ -35,8 +36,39 @@ def test_texts_without_letters_and_without_training(spark):
 def test_code_lengths_are_those_of_a_proper_distribution(spark):
     docs = spark.createDataFrame([(1, "abracadabra abba", "x"), (2, "banana bandana", "y")], "doc_id long, text string, lang string")
     model = language.train(docs)
-    rows = np.exp2(-model.cost.reshape(-1, int(model.symbol.max()) + 1, len(model.langs)).astype(float)).sum(axis=1)
-    assert (rows <= 1 + 1e-5).all()
+    for context in (b"   ", b"abr", b"ban", b"zab", b"zzz"):
+        strings = np.arange(256, dtype=np.uint32) | np.uint32(int.from_bytes(context) << 8)
+        assert (np.exp2(-model.costs(strings).astype(float)).sum(axis=0) <= 1 + 1e-5).all()
+
+
+def test_code_lengths_of_many_languages_equal_a_plain_implementation(spark):
+    rng = np.random.default_rng(8)
+    word = lambda i: "".join(rng.choice(list("abcdefghijklmnopqrstuvwxyzéжλ")[i % 20 : i % 20 + 9], 6))
+    rows = [(i, " ".join(word(i % 50) for _ in range(40)), f"l{i % 50:02}") for i in range(150)]
+    model = language.train(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    asked = [rows[7][1], rows[33][1][:50], "queen ж", "a"]
+
+    seen: dict[tuple, collections.Counter] = {}
+    for _, text, lang in rows:
+        data = b"   " + text.encode()
+        for i in range(3, len(data)):
+            for k in range(4):
+                seen.setdefault((lang, data[i - k : i]), collections.Counter())[data[i]] += 1
+
+    def bits(lang: str, context: bytes, byte: int) -> float:
+        shorter = lambda: bits(lang, context[1:], byte) if context else 8.0
+        if not (counts := seen.get((lang, context))):
+            return shorter()
+        every = math.log2(counts.total() + len(counts))
+        return every - math.log2(counts[byte]) if byte in counts else every - math.log2(len(counts)) + shorter()
+
+    data = [t.encode() for t in asked]
+    found = model.lengths(np.frombuffer(b"".join(data), np.uint8), np.cumsum([0, *map(len, data)]))
+    assert len(model.langs) == 50
+    for text, row in zip(data, found):
+        padded = b"   " + text
+        want = [sum(bits(lang, padded[i - 3 : i], padded[i]) for i in range(3, len(padded))) for lang in model.langs]
+        assert row == pytest.approx(want, rel=1e-4)
 
 
 def test_fingerprints_follow_the_shared_half(spark):

@@ -105,6 +105,25 @@ def test_top_k_equals_brute_force(spark):
     assert sorted(map(tuple, topk.top_k(table, F.col("vec_id") % 100 == 0).collect())) == want
 
 
+def test_top_k_brings_the_queries_to_the_candidates_in_rounds(spark, monkeypatch):
+    monkeypatch.setattr(topk, "BLOCK", 32)
+    monkeypatch.setattr(topk, "QUERY_BLOCK", 3)
+    vectors = np.random.default_rng(3).normal(size=(200, 5))
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    plans, kind = [], type(table)
+    search = kind.mapInArrow
+    monkeypatch.setattr(kind, "mapInArrow", lambda pairs, *a, **k: plans.append(pairs._jdf.queryExecution().optimizedPlan().toString()) or search(pairs, *a, **k))
+    found = topk.top_k(table, F.col("vec_id") % 20 == 0, k=4)
+    whole = np.floor(vectors * 1024).astype(int)
+    want = []
+    for q in range(0, 200, 20):
+        best = sorted((-int(whole[q] @ whole[i]), i) for i in range(200) if i != q)[:4]
+        want += [(q, rank, i, -score) for rank, (score, i) in enumerate(best, 1)]
+    assert sorted(map(tuple, found.collect())) == want
+    # A pair of blocks that moves after the join would copy every vector once for each set of queries.
+    assert plans and not any("Repartition" in plan.split("Join")[0] for plan in plans)
+
+
 def test_roles_are_recovered_and_long_conversations_cut(spark, data_dir, monkeypatch):
     turns = spark.read.parquet(f"{data_dir}/conversations.parquet")
     model = transcripts.train(turns)

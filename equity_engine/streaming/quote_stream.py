@@ -63,9 +63,8 @@ def upsert_bars_and_daily_risk(store: str, daily_store: str) -> BatchFn:
 
     def run(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        typed = typed_lines(batch).filter(F.col("ticker").isNotNull())
         upsert(batch, batch_id)
-        touched = typed.select("date").distinct()
+        touched = spark.read.parquet(bar_store.batch_path(store, batch_id)).select("date").distinct()
         bars = bar_store.read_bars(spark, store).join(touched, "date", "left_semi")
         daily_risk(bars).write.mode("overwrite").parquet(bar_store.batch_path(daily_store, batch_id))
 

@@ -95,3 +95,15 @@ def test_backtest_trains_only_on_what_was_known_before_each_year(spark, odd_dir)
             assert (report[year].n_train, report[year].n_test) == (n_train, len(own))
             assert report[year].up_share == pytest.approx(own["target"].mean())
             assert 0 <= report[year].accuracy <= 1 and 0 <= report[year].roc_auc <= 1
+
+
+def test_training_rows_are_dealt_into_bounded_partitions(spark, planted, monkeypatch):
+    monkeypatch.setattr(md, "PARTITION_ROWS", 40)
+    rows = planted.coalesce(1)
+    dealt = md.spread_rows(rows)
+    assert max(map(len, dealt.rdd.glom().collect())) < 100 < rows.count()
+    assert sorted(map(str, dealt.collect())) == sorted(map(str, rows.collect()))
+    seen, fit = [], md.Pipeline.fit
+    monkeypatch.setattr(md.Pipeline, "fit", lambda self, df: seen.append(df.rdd.getNumPartitions()) or fit(self, df))
+    md.fit_forest(rows, trees=2, depth=2)
+    assert seen[0] > rows.count() // 40

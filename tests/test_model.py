@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import datetime
 import random
+import threading
 
 import pytest
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from equity_engine.operators import metrics as mt
@@ -107,3 +109,30 @@ def test_training_rows_are_dealt_into_bounded_partitions(spark, planted, monkeyp
     monkeypatch.setattr(md.Pipeline, "fit", lambda self, df: seen.append(df.rdd.getNumPartitions()) or fit(self, df))
     md.fit_forest(rows, trees=2, depth=2)
     assert seen[0] > rows.count() // 40
+
+
+def test_small_forests_are_fitted_side_by_side_and_large_ones_in_turn(spark):
+    together = threading.Barrier(4)
+
+    def meet_others(task: int) -> int:
+        together.wait(timeout=30)  # passes only while four tasks run at once
+        return task * 10
+
+    assert md.side_by_side(spark, meet_others, range(4), n_train=1000) == [0, 10, 20, 30]
+    running, most = [], []
+
+    def count_running(task: int) -> None:
+        running.append(task)
+        most.append(len(running))
+        running.remove(task)
+
+    md.side_by_side(spark, count_running, range(4), n_train=md.ROWS_AT_ONCE)
+    assert max(most) == 1
+
+
+def test_scoring_sends_the_trees_once(planted):
+    model = md.fit_forest(planted.filter("volume is not null"), trees=3, depth=2)
+    scored = md.score(model, planted)
+    whole = model.transform(md._model_frame(planted)).select("ticker", "date", F.get(vector_to_array("probability"), 1).alias("p"))
+    assert scored.join(whole, ["ticker", "date"]).filter("probability = p").count() == planted.count()
+    assert "rawPrediction" not in scored._jdf.queryExecution().analyzed().toString()

@@ -69,3 +69,8 @@ def test_labels(spark):
     assert [r.t for r in got] == [1, 0, 0, None]
     assert [r.f for r in got] == [0, 0, 1, None]
     assert df.select(F.lit(1)).count() == 4
+
+
+def test_numbers_are_parsed_once(spark):
+    parsed = spark.range(1).select(F.col("id").cast("string").alias("c")).select(parse_double("c").alias("n"))
+    assert parsed._jdf.queryExecution().analyzed().toString().count("try_cast(") == 1

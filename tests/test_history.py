@@ -90,6 +90,24 @@ def test_peers_across_blocks(spark, monkeypatch):
     assert first["TWIN"]["correlation"] == pytest.approx(1) and first["TWIN"]["n_returns"] == 79
 
 
+def test_a_block_is_compared_in_parts(spark, monkeypatch):
+    random = np.random.default_rng(3)
+    rows = [(f"T{i}", d, float(c)) for i in range(11) for d, c in zip(days(70), np.exp(random.normal(0, 0.01, 70).cumsum()))]
+    bars = spark.createDataFrame(rows, "ticker string, date date, close double")
+    whole = similar_tickers(bars, k=4).collect()
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(one, other, least):
+        seen.add(int(max(len(one), len(other)) > 3))
+        return correlations(one, other, least)
+
+    monkeypatch.setattr("equity_engine.operators.similarity.PART", 3)
+    monkeypatch.setattr("equity_engine.operators.similarity.correlations", counted)
+    parts = similar_tickers(bars, k=4).collect()
+    key = lambda r: (r["ticker"], r["rank"], r["other_ticker"], r["n_returns"], round(r["correlation"], 9))
+    assert len(parts) == 44 and seen.value == 0 and sorted(map(key, parts)) == sorted(map(key, whole))
+
+
 def test_trading_on_forecasts(spark):
     one, two, three = days(3)
     rows = [(one, 10.0, 11.0, 1), (one, 10.0, 9.0, 0), (two, 10.0, 12.0, 0), (two, 0.0, 12.0, 1), (three, 10.0, 5.0, 1)]

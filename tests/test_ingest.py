@@ -80,3 +80,9 @@ def test_file_checks(spark):
     assert [(r.ticker, r.n_values, r.n_lines, r.first_close, r.latest_close) for r in revs] == [("B", 2, 2, 10.0, 11.0)]
     share = {r.ticker: r for r in q.ticker_line_share(q.typed_lines(df)).collect()}
     assert share["A"].lines == 3 and share["A"].bars == 2 and abs(share["A"].share + share["B"].share - 1) < 1e-12
+
+
+def test_file_headers_never_sort_the_lines(spark):
+    df = spark.createDataFrame([line("file:/a/AAA_technicals.csv", T1, 2, "2024-01-02")], QUOTE_LINES)
+    plan = q.file_headers(df)._jdf.queryExecution().executedPlan().toString()
+    assert [word for word in plan.replace("(", " ").split() if word.endswith("Aggregate")][-1] == "HashAggregate"
